@@ -49,15 +49,30 @@ def version_order(df: DataFrame) -> list[Column]:
     return [to_instant("updated").alias("_published")] + [F.col(c) for c in FEED_COLUMNS]
 
 
+def _version_groups(raw: DataFrame, *extra) -> DataFrame:
+    """Per (id, updated text): row count and the greatest row of the group.
+
+    The first level of a two-level aggregate: it collapses repeats inside
+    each task, and the second level (per id) then sees one row per version.
+    """
+    keyed = raw.where(F.col("id").isNotNull())
+    return keyed.groupBy("id", "updated").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max(F.struct(*version_order(keyed))).alias("_last"),
+        *extra,
+    )
+
+
 def latest_versions(raw: DataFrame) -> DataFrame:
     """One row per non-NULL id: its latest version, with version and row counts."""
-    keyed = raw.where(F.col("id").isNotNull())
-    latest = latest_by(keyed, "id", version_order(keyed), FEED_COLUMNS)
-    counts = keyed.groupBy("id").agg(
-        F.countDistinct("updated").alias("versions"), F.count(F.lit(1)).alias("rows")
+    per_id = _version_groups(raw).groupBy("id").agg(
+        F.max("_last").alias("_last"),
+        F.count("updated").alias("versions"),
+        F.sum("_n").alias("rows"),
+    )
+    return per_id.select(
+        *[F.col(f"_last.{c}").alias(c) for c in FEED_COLUMNS], "versions", "rows"
     )
-    # Both sides hold exactly one row per id, so the join is one-to-one.
-    return latest.join(counts, "id").select(*FEED_COLUMNS, "versions", "rows")
 
 
 def feed_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,15 +84,15 @@ def feed_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event: rows, versions, first and last publication, magnitude change
     from the earliest to the latest version, and whether it became reviewed."""
     raw = raw_feed(spark, data_dir).where(F.col("id").isNotNull())
-    order = version_order(raw)
+    groups = _version_groups(raw, F.min(F.struct(*version_order(raw))).alias("_first"))
     published = to_instant("updated")
-    stats = raw.groupBy("id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.countDistinct("updated").alias("versions"),
+    stats = groups.groupBy("id").agg(
+        F.sum("_n").alias("rows"),
+        F.count("updated").alias("versions"),
         F.min(published).alias("first_published"),
         F.max(published).alias("last_published"),
-        F.max(F.struct(*order)).alias("_last"),
-        F.min(F.struct(*order)).alias("_first"),
+        F.max("_last").alias("_last"),
+        F.min("_first").alias("_first"),
     )
     last_mag = to_number(F.col("_last.mag"))
     first_mag = to_number(F.col("_first.mag"))

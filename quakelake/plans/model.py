@@ -23,17 +23,17 @@ from quakelake.operators.forest import (
     FEATURES,
     LABEL,
     feature_importances,
+    materialise,
     rmse,
     score,
     squared_error_mean,
     train_forest,
+    training_rows,
 )
 from quakelake.plans import sqlrules as R
 from quakelake.plans.catalog import clean_history_frame
 from quakelake.plans.dashboard import history_layer, map_layer
 from quakelake.plans.feed import clean_feed, raw_feed
-from quakelake.sources.tables import publish
-from quakelake.sources.workspace import fresh_dir
 
 # The year stamped on every prediction row.
 PREDICTION_YEAR = 2024
@@ -49,8 +49,14 @@ def fitted_forest(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
 def predictions_table(
     model: PipelineModel, feed: DataFrame, year: int = PREDICTION_YEAR
 ) -> DataFrame:
-    """prediction_results: position, predicted magnitude, year and overall RMSE."""
-    scored = score(model, feed)
+    """prediction_results: position, predicted magnitude, year and overall RMSE.
+
+    The scored feed is stored once, so the RMSE stamped on every row is
+    computed over exactly the rows returned.
+    """
+    scored = materialise(
+        score(model, feed).select("latitude", "longitude", "prediction", LABEL), "scored_feed"
+    )
     error = rmse(scored)
     return scored.select(
         F.col("latitude").alias("Latitude"),
@@ -84,6 +90,10 @@ def combined_map_layers(spark: SparkSession, data_dir: str, seed: int = DEFAULT_
     return history.unionByName(prediction_map_layer(spark, data_dir, seed))
 
 
+def _stored_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training_rows(clean_history_frame(spark, data_dir))
+
+
 def _training_stats(train: DataFrame) -> tuple[int, float | None]:
     row = train.agg(F.count(F.lit(1)), F.avg(LABEL)).first()
     return int(row[0]), row[1]
@@ -91,7 +101,7 @@ def _training_stats(train: DataFrame) -> tuple[int, float | None]:
 
 def baseline_mean_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error of always predicting the mean training magnitude on the clean feed."""
-    train_rows, mean = _training_stats(clean_history_frame(spark, data_dir))
+    train_rows, mean = _training_stats(clean_history_frame(spark, data_dir).select(LABEL))
     feed = clean_feed(spark, data_dir)
     err = feed.agg(
         F.count(F.lit(1)).alias("feed_rows"),
@@ -107,9 +117,9 @@ def baseline_mean_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_vs_mean_rmse(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """The forest's error on the clean feed beside the mean predictor's."""
-    train = clean_history_frame(spark, data_dir)
+    train = _stored_training(spark, data_dir)
     train_rows, mean = _training_stats(train)
-    model = train_forest(train, seed=seed)
+    model = train_forest(train, seed=seed, stored=True)
     scored = score(model, clean_feed(spark, data_dir))
     return scored.agg(
         F.lit(train_rows).cast("bigint").alias("training_rows"),
@@ -197,9 +207,9 @@ def _typed_with_code(raw: DataFrame) -> DataFrame:
 
 def training_fit_rmse(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """In-sample error of the forest beside the mean predictor's."""
-    train = clean_history_frame(spark, data_dir)
+    train = _stored_training(spark, data_dir)
     train_rows, mean = _training_stats(train)
-    model = train_forest(train, seed=seed)
+    model = train_forest(train, seed=seed, stored=True)
     return score(model, train).agg(
         F.count(F.lit(1)).alias("rows"),
         squared_error_mean(F.lit(mean).cast("double"), F.col(LABEL)).alias("mean_rmse"),
@@ -217,7 +227,7 @@ def yearly_backtest(
     years are independent distributed jobs and are submitted a few at a time.
     """
     clean = clean_history_frame(spark, data_dir).select(*FEATURES, LABEL, "Year")
-    stored = publish(clean, fresh_dir(spark, "backtest_training"), options=None)
+    stored = materialise(clean, "backtest_training")
     per_year = stored.groupBy("Year").agg(
         F.count(F.lit(1)).alias("n"), F.sum(LABEL).alias("s")
     )
@@ -231,7 +241,7 @@ def yearly_backtest(
     years = [r["Year"] for r in history.select("Year").orderBy("Year").collect()]
 
     def forest_error(year: int) -> tuple[int, float | None]:
-        model = train_forest(stored.where(F.col("Year") < year), seed=seed)
+        model = train_forest(stored.where(F.col("Year") < year), seed=seed, stored=True)
         return year, rmse(score(model, stored.where(F.col("Year") == year)))
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
