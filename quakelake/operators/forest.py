@@ -15,8 +15,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quakelake.sources.tables import publish
-from quakelake.sources.workspace import fresh_dir
+from quakelake.sources.workspace import materialise
 
 # Model inputs, in this order and unscaled, and the label.
 FEATURES = ("latitude", "longitude", "depth")
@@ -53,22 +52,6 @@ def forest_pipeline(
     return Pipeline(stages=[assemble_features(features), forest])
 
 
-def materialise(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` below the session's checkpoint directory and read it back.
-
-    The forest passes over its input several times; reading a compact stored
-    table each time is far cheaper than re-running the parsing plan, and a
-    stored table survives the loss of an executor.  An input split into fewer
-    partitions than the session has cores is spread first so that every
-    later pass runs in parallel.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return publish(df, fresh_dir(spark, name))
-
-
 def training_rows(
     train: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL
 ) -> DataFrame:
@@ -86,7 +69,8 @@ def train_forest(
     """Fit the forest on every training row; empty input is an error.
 
     Unless ``stored`` says the input already is a stored table, the training
-    columns are written once first (see ``materialise``).
+    columns are written once first, so the forest's repeated passes read
+    a compact stored table instead of re-running the parsing plan.
     """
     rows = train.select(*features, label)
     if not stored:

@@ -29,7 +29,7 @@ from quakelake.operators.cleaning import (
 from quakelake.operators.ranking import top_ranked_with_ties
 from quakelake.plans import sqlrules as R
 from quakelake.sources.tables import CATALOG, NETWORKS, publish, read_table
-from quakelake.sources.workspace import fresh_dir
+from quakelake.sources.workspace import fresh_dir, materialise
 
 # Probabilities reported by the depth quantile job.
 DEPTH_QUANTILE_PROBABILITIES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
@@ -242,7 +242,12 @@ def magnitude_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("m") >= (k0 + 1) / F.lit(10.0), k0 + 1)
         .otherwise(k0)
     )
-    per_step = mags.groupBy(step.alias("k")).agg(F.count(F.lit(1)).alias("events_in_step"))
+    # One pass over the catalogue; the small per-step table is then reused
+    # for the bounds, the step range and the cumulative counts.
+    per_step = materialise(
+        mags.groupBy(step.alias("k")).agg(F.count(F.lit(1)).alias("events_in_step")),
+        "magnitude_steps",
+    )
     bounds = per_step.agg(F.min("k").alias("lo"), F.max("k").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return per_step.select(

@@ -23,7 +23,6 @@ from quakelake.operators.forest import (
     FEATURES,
     LABEL,
     feature_importances,
-    materialise,
     rmse,
     score,
     squared_error_mean,
@@ -34,6 +33,7 @@ from quakelake.plans import sqlrules as R
 from quakelake.plans.catalog import clean_history_frame
 from quakelake.plans.dashboard import history_layer, map_layer
 from quakelake.plans.feed import clean_feed, raw_feed
+from quakelake.sources.workspace import materialise
 
 # The year stamped on every prediction row.
 PREDICTION_YEAR = 2024

@@ -14,7 +14,9 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from quakelake.sources.tables import publish
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -40,3 +42,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run of a job, below the checkpoint root."""
     return os.path.join(checkpoint_root(spark), "quakelake", f"{name}-{uuid.uuid4().hex}")
+
+
+def materialise(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` below the checkpoint root and return it read back.
+
+    Used where a job passes over the same intermediate rows several times
+    (the forest's training passes, a global aggregate followed by the rows it
+    describes): reading a compact stored table is cheaper than re-running the
+    parsing plan, and a stored table survives the loss of an executor.  An
+    input split into fewer partitions than the session has cores is spread
+    first so that every later pass runs in parallel.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return publish(df, fresh_dir(spark, name))

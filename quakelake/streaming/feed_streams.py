@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from quakelake.functions.parse import instant_utc_day, to_instant, to_number
+from quakelake.functions.parse import finite_or_null, instant_utc_day, to_instant, to_number
 from quakelake.operators.cleaning import clean_feed_rows
 from quakelake.operators.forest import DEFAULT_SEED, score, train_forest
 from quakelake.plans import sqlrules as R
@@ -126,7 +126,8 @@ def stream_feed_hourly_counts_watermark(
     lateness: str = "2 days",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Feed rows per UTC hour of origin time, each hour written once it closes.
+    """Feed rows per UTC hour of origin time, each hour written once it closes;
+    ``max_mag`` is the largest finite magnitude of the hour.
 
     The watermark trails the latest origin time seen by ``lateness``; rows
     older than that are dropped and the hour's count is final when emitted.
@@ -135,7 +136,7 @@ def stream_feed_hourly_counts_watermark(
     table = os.path.join(out, "hourly_counts")
     raw = stream_table(spark, data_dir, FEED, max_files_per_trigger)
     hourly = (
-        raw.select(to_instant("time").alias("event_time"), to_number("mag").alias("mag"))
+        raw.select(to_instant("time").alias("event_time"), finite_or_null(to_number("mag")).alias("mag"))
         .where(F.col("event_time").isNotNull())
         .withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", "1 hour"))
