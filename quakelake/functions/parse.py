@@ -80,15 +80,33 @@ def not_nan_or_null(c: str | Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def parse_date(
+    c: str | Column, fmt: str = DAY_FIRST_FORMAT, pattern: str | None = DAY_FIRST_PATTERN
+) -> Column:
+    """Date of text in format ``fmt`` naming a real day; else NULL.
+
+    ``pattern``, when given, must match the whole text first, which rules out
+    the looser forms the date parser would otherwise accept (unpadded fields,
+    surrounding white space).
+    """
+    c = _col(c)
+    parsed = F.try_to_date(c, fmt)
+    return parsed if pattern is None else F.when(c.rlike(pattern), parsed)
+
+
+def extract_year(date: Column) -> Column:
+    """Calendar year of a date as int."""
+    return F.year(date).cast("int")
+
+
 def day_first_date(c: str | Column) -> Column:
     """Date of exact dd/MM/yyyy text naming a real day; else NULL."""
-    c = _col(c)
-    return F.when(c.rlike(DAY_FIRST_PATTERN), F.try_to_date(c, DAY_FIRST_FORMAT))
+    return parse_date(c)
 
 
 def day_first_year(c: str | Column) -> Column:
     """Calendar year of a day-first date as int; NULL when it does not parse."""
-    return F.year(day_first_date(c)).cast("int")
+    return extract_year(day_first_date(c))
 
 
 def to_instant(c: str | Column) -> Column:
@@ -107,15 +125,6 @@ def instant_utc_day(c: str | Column) -> Column:
     return F.when(to_instant(c).isNotNull(), F.to_date(F.substring(c, 1, 10)))
 
 
-def instant_utc_hour(c: str | Column) -> Column:
-    """UTC hour start of a readable instant as text 'yyyy-MM-dd HH:00'."""
-    c = _col(c)
-    return F.when(
-        to_instant(c).isNotNull(),
-        F.concat(F.substring(c, 1, 10), F.lit(" "), F.substring(c, 12, 2), F.lit(":00")),
-    )
-
-
 def normalise_code(c: str | Column) -> Column:
     """Network or scale code: white space trimmed, upper-cased."""
     return F.upper(F.btrim(_col(c), F.lit(WHITESPACE)))

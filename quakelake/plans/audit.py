@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quakelake.functions.parse import (
-    INSTANT_PATTERN,
-    NUMBER_PATTERN,
     day_first_year,
+    is_bad_number,
     is_blank,
     normalise_code,
     text_shape,
@@ -134,7 +133,7 @@ def history_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     distinct texts."""
     v = F.col("value")
     number = to_number(v)
-    bad = v.isNotNull() & ~is_blank(v) & ~v.rlike(NUMBER_PATTERN)
+    bad = is_bad_number(v)
     return _profile(
         raw_catalog(spark, data_dir),
         {
@@ -152,9 +151,7 @@ def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     v = F.col("value")
     present = v.isNotNull() & ~is_blank(v)
     is_number_col = F.col("column_name").isin(*FEED_NUMERIC)
-    bad = F.when(is_number_col, present & ~v.rlike(NUMBER_PATTERN)).otherwise(
-        present & ~(v.rlike(INSTANT_PATTERN) & to_instant(v).isNotNull())
-    )
+    bad = F.when(is_number_col, is_bad_number(v)).otherwise(present & to_instant(v).isNull())
     return _profile(
         raw_feed(spark, data_dir), {"bad_values": (FEED_NUMERIC + FEED_INSTANTS, bad)}
     ).select("column_name", "rows", "null_values", "blank_values", "bad_values", "distinct_values")

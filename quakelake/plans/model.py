@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quakelake.functions.binning import bin_index, observed_edges
 from quakelake.functions.parse import normalise_code, to_number
-from quakelake.operators.cleaning import drop_incomplete
+from quakelake.operators.cleaning import constant_columns, drop_incomplete
 from quakelake.operators.forest import (
     DEFAULT_SEED,
     FEATURES,
@@ -58,12 +58,13 @@ def predictions_table(
         score(model, feed).select("latitude", "longitude", "prediction", LABEL), "scored_feed"
     )
     error = rmse(scored)
-    return scored.select(
+    shaped = scored.select(
         F.col("latitude").alias("Latitude"),
         F.col("longitude").alias("Longitude"),
         F.col("prediction").alias("Prediction_Magnitude"),
-        F.lit(year).cast("int").alias("Year"),
-        F.lit(error).cast("double").alias("RMSE"),
+    )
+    return constant_columns(
+        shaped, {"Year": F.lit(year).cast("int"), "RMSE": F.lit(error).cast("double")}
     )
 
 

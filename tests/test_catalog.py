@@ -104,3 +104,34 @@ def test_approx_median_rank_error(spark, folder):
         assert r["values"] == n
         pos = [i + 1 for i, x in enumerate(vals) if x == r["median_magnitude"]]
         assert pos and min(abs(p - 0.5 * n) for p in pos) <= 0.01 * n + 1
+
+
+def test_one_pass_summary_equals_joined_separate_aggregates(spark):
+    from quakelake.operators.aggregates import join_on_key, yearly_avg, yearly_count, yearly_max
+
+    typed = C.typed_history(spark, data_dir("sf0.01"))
+    one_pass = C.summarise_years(typed)
+    joined = join_on_key([yearly_count(typed), yearly_avg(typed), yearly_max(typed)]).dropna()
+    assert joined.exceptAll(one_pass).count() == 0
+    assert one_pass.exceptAll(joined).count() == 0
+
+
+def test_one_pass_summary_plan_has_one_scan_and_no_join(spark):
+    plan = C.summarise_years(C.typed_history(spark, data_dir("sf0.01")))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+    assert "Join" not in plan
+    assert "Python" not in plan
+
+
+def test_parse_rules(spark):
+    from quakelake.functions.parse import day_first_year, to_number
+
+    # made-up cell values exercising each accepted and rejected form
+    texts = [" 1.5 ", "NaN", "-Infinity", "inf", "6.5d", "1e3", "12,5", "10 km", "M6.1", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = [r[0] for r in df.select(to_number("s")).collect()]
+    assert got[0] == 1.5 and got[1] != got[1] and got[2] == float("-inf")
+    assert got[3:5] == [None, None] and got[5] == 1000.0 and got[6:] == [None] * 5
+    dates = ["25/12/2001", "12/25/2001", "31/02/2001", "3/4/2001", " 01/01/2001", "2001-01-01T00:00:00Z", None]
+    df = spark.createDataFrame([(t,) for t in dates], "d string")
+    assert [r[0] for r in df.select(day_first_year("d")).collect()] == [2001, None, None, None, None, None, None]
