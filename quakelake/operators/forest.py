@@ -56,7 +56,7 @@ def training_rows(
     train: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL
 ) -> DataFrame:
     """The feature and label columns of the training rows, stored once."""
-    return materialise(train.select(*features, label), "forest_training")
+    return materialise(train.select(*features, label), "forest_training", spread=True)
 
 
 def train_forest(

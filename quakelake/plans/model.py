@@ -228,7 +228,7 @@ def yearly_backtest(
     years are independent distributed jobs and are submitted a few at a time.
     """
     clean = clean_history_frame(spark, data_dir).select(*FEATURES, LABEL, "Year")
-    stored = materialise(clean, "backtest_training")
+    stored = materialise(clean, "backtest_training", spread=True)
     per_year = stored.groupBy("Year").agg(
         F.count(F.lit(1)).alias("n"), F.sum(LABEL).alias("s")
     )

@@ -44,18 +44,23 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), "quakelake", f"{name}-{uuid.uuid4().hex}")
 
 
-def materialise(df: DataFrame, name: str) -> DataFrame:
+def materialise(df: DataFrame, name: str, spread: bool = False) -> DataFrame:
     """Write ``df`` below the checkpoint root and return it read back.
 
     Used where a job passes over the same intermediate rows several times
-    (the forest's training passes, a global aggregate followed by the rows it
-    describes): reading a compact stored table is cheaper than re-running the
-    parsing plan, and a stored table survives the loss of an executor.  An
-    input split into fewer partitions than the session has cores is spread
-    first so that every later pass runs in parallel.
+    (the forest's training passes, a small per-value table that gives both
+    bounds and bins): reading a compact stored table is cheaper than
+    re-running the parsing plan, and a stored table survives the loss of an
+    executor.
+
+    With ``spread``, row-level input read from fewer files than the session
+    has cores is redistributed first so every later pass runs in parallel;
+    the check uses file metadata only and never runs the plan.  Input from
+    many files (any real deployment) is written as it is partitioned.
     """
     spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if len(df.inputFiles()) < cores:
+            df = df.repartition(cores)
     return publish(df, fresh_dir(spark, name))
