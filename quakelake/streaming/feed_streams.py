@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from quakelake.operators.forest import DEFAULT_SEED, score, train_forest
 from quakelake.plans import sqlrules as R
 from quakelake.plans.audit import feed_rejections
 from quakelake.plans.catalog import clean_history_frame
+from quakelake.operators.versions import latest_by
 from quakelake.plans.feed import FEED_COLUMNS, version_order
 from quakelake.plans.model import PREDICTION_YEAR
 from quakelake.sources.tables import FEED
@@ -61,31 +63,66 @@ def quarantined_feed_rows(spark: SparkSession, out: str, raw_schema: StructType)
     return read_batches(spark, os.path.join(out, "quarantine"), schema)
 
 
+def merge_latest_versions(
+    spark: SparkSession, table: str, staging: str, updates: DataFrame, buckets: int
+) -> None:
+    """Merge feed rows into the events table at ``table``, keeping per id the
+    greatest version (publication instant, then row text).
+
+    The table is partitioned by a hash bucket of the id.  Only buckets that
+    ``updates`` touch are read, merged, staged under ``staging`` and then
+    swapped in with dynamic partition overwrite; other buckets are not
+    rewritten.  Merging the same rows again changes nothing.
+    """
+    bucket = F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
+    incoming = updates.where(F.col("id").isNotNull()).withColumn("bucket", bucket)
+    touched = incoming.select("bucket").distinct()
+    candidates = incoming
+    try:
+        current = spark.read.parquet(table).select(*FEED_COLUMNS, "bucket")
+        # ``touched`` holds at most ``buckets`` rows, so broadcasting it is bounded.
+        candidates = current.join(F.broadcast(touched), "bucket", "left_semi").unionByName(incoming)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    merged = latest_by(candidates, "id", version_order(candidates), list(FEED_COLUMNS) + ["bucket"])
+    merged.select(*FEED_COLUMNS, "bucket").write.mode("overwrite").parquet(staging)
+    (
+        spark.read.parquet(staging)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(table)
+    )
+
+
 def stream_feed_upsert(
     spark: SparkSession,
     data_dir: str,
     out: str | None = None,
     max_files_per_trigger: int | None = None,
+    buckets: int = 64,
 ) -> DataFrame:
     """Keep ``out/events`` equal to the latest version of every feed event.
 
-    A streaming aggregation holds, per id, the greatest version seen so far
-    (publication instant, then the row text) in the checkpointed state store,
-    so an old version arriving late never replaces a newer one.  Each
-    micro-batch rewrites the events table from that state.
+    Each micro-batch is merged into the events table by id (see
+    ``merge_latest_versions``): the table itself is the per-id state, the
+    stream checkpoint records which input was merged, and a replayed batch
+    merges to the same result, so a restart neither loses nor repeats input.
+    An old version arriving after a newer one never replaces it.
     """
     out = out or fresh_dir(spark, "stream_feed_upsert")
     table = os.path.join(out, "events")
-    raw = stream_table(spark, data_dir, FEED, max_files_per_trigger)
-    keyed = raw.where(F.col("id").isNotNull())
-    latest = keyed.groupBy("id").agg(F.max(F.struct(*version_order(keyed))).alias("_best"))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*[F.col(f"_best.{c}").alias(c) for c in FEED_COLUMNS])
-        rows.write.mode("overwrite").parquet(table)
+        staging = os.path.join(out, "_staging", f"batch={batch_id}")
+        merge_latest_versions(spark, table, staging, batch, buckets)
 
-    run_available(latest.writeStream.outputMode("complete").foreachBatch(each), out)
-    return read_batches(spark, table, ", ".join(f"{c} string" for c in FEED_COLUMNS))
+    raw = stream_table(spark, data_dir, FEED, max_files_per_trigger)
+    run_available(raw.writeStream.foreachBatch(each), out)
+    return read_batches(spark, table, ", ".join(f"{c} string" for c in FEED_COLUMNS)).drop(
+        "bucket"
+    )
 
 
 def stream_feed_daily_counts(

@@ -110,3 +110,15 @@ def test_stream_hourly_counts(spark):
     assert len(starts) == len(set(starts))
     readable = FD.raw_feed(spark, d).where(F.col("time").rlike("T")).count()
     assert 0 < sum(r["events"] for r in rows) <= readable
+
+
+def test_merge_latest_versions_is_idempotent(spark, tmp_path):
+    d = data_dir("sf0.001")
+    raw = FD.raw_feed(spark, d)
+    table = str(tmp_path / "events")
+    FS.merge_latest_versions(spark, table, str(tmp_path / "s1"), raw, 8)
+    first = spark.read.parquet(table).drop("bucket").collect()
+    FS.merge_latest_versions(spark, table, str(tmp_path / "s2"), raw, 8)
+    second = spark.read.parquet(table).drop("bucket").collect()
+    assert sorted(map(tuple, first), key=str) == sorted(map(tuple, second), key=str)
+    assert_same_rows(spark.read.parquet(table).drop("bucket"), d, FS.STREAM_FEED_UPSERT_SQL)
