@@ -76,3 +76,16 @@ def bin_index(col: str | Column, edges: BinEdges) -> Column:
     for edge in edges.inner_edges():
         total = total + F.when(c > F.lit(edge), F.lit(1)).otherwise(F.lit(0))
     return F.when(finite_or_null(c).isNotNull(), total.cast("int"))
+
+
+def equal_width_bins(
+    df: DataFrame, col: str = "depth", bins: int = 20, name: str = "depth_bin"
+) -> DataFrame:
+    """``df`` plus column ``name``: the equal-width, right-closed bin of ``col``
+    over its observed finite range."""
+    return df.withColumn(name, bin_index(col, observed_edges(df, col, bins)))
+
+
+def value_range(df: DataFrame, col: str) -> DataFrame:
+    """One row with the smallest and largest value of ``col`` (NULLs when empty)."""
+    return df.agg(F.min(col).alias("low"), F.max(col).alias("high"))
