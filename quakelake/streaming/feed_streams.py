@@ -196,7 +196,9 @@ def _fixed_model(spark: SparkSession, data_dir: str, model_path: str, seed: int)
     """The forest stored at ``model_path``; trained and stored on the first run."""
     try:
         return PipelineModel.load(model_path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         model = train_forest(clean_history_frame(spark, data_dir), seed=seed)
         model.write().overwrite().save(model_path)
         return PipelineModel.load(model_path)
