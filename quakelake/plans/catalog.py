@@ -157,13 +157,14 @@ def network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     networks = read_table(spark, data_dir, NETWORKS).select(
         F.upper("code").alias("code"), "name", "kind"
     )
-    total = F.sum("events").over(Window.partitionBy())
+    # Row count of the whole table: answered from the Parquet footers.
+    total = raw.count()
     return per_code.join(networks, "code", "left").select(
         "code",
         "name",
         "kind",
         "events",
-        (F.col("events") / total).alias("share"),
+        (F.col("events") / F.lit(float(total) if total else None)).alias("share"),
         "mean_magnitude",
         "max_magnitude",
         "first_year",
