@@ -31,13 +31,6 @@ def latest_by(
     return _pick(df, key, order, carry, F.max)
 
 
-def earliest_by(
-    df: DataFrame, key: str, order: Sequence[Column], carry: Sequence[str]
-) -> DataFrame:
-    """One row per ``key``: the ``carry`` columns of the row smallest by ``order``."""
-    return _pick(df, key, order, carry, F.min)
-
-
 def _pick(df, key, order, carry, agg) -> DataFrame:
     carry = [c for c in carry if c != key]
     names = _order_names(df, order)

@@ -29,6 +29,7 @@ def test_matches_reference_sql(spark, folder, job, sql):
 def test_place_region_rules(spark):
     from pyspark.sql import functions as F
 
+    # made-up place texts covering each parsing rule
     rows = [
         ("  37 km  SW of Town,   Big   Region ",),
         ("off the coast of Somewhere",),
