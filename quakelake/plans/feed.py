@@ -70,8 +70,12 @@ def latest_versions(raw: DataFrame) -> DataFrame:
         F.count("updated").alias("versions"),
         F.sum("_n").alias("rows"),
     )
+    # ``id`` is taken from the grouping key, not the struct, so the result
+    # keeps its hash partitioning by id and joins on id need no new shuffle.
     return per_id.select(
-        *[F.col(f"_last.{c}").alias(c) for c in FEED_COLUMNS], "versions", "rows"
+        *[F.col(c) if c == "id" else F.col(f"_last.{c}").alias(c) for c in FEED_COLUMNS],
+        "versions",
+        "rows",
     )
 
 
