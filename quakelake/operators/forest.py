@@ -42,7 +42,7 @@ def assemble_features(features: Sequence[str] = FEATURES) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="error")
 
 
-def forest_pipeline(
+def forest_estimator(
     features: Sequence[str] = FEATURES, label: str = LABEL, seed: int = DEFAULT_SEED
 ) -> Pipeline:
     forest = RandomForestRegressor(
@@ -77,7 +77,7 @@ def train_forest(
         rows = training_rows(rows, features, label)
     if rows.isEmpty():
         raise EmptyTrainingSetError("the magnitude forest needs at least one training row")
-    return forest_pipeline(features, label, seed).fit(rows)
+    return forest_estimator(features, label, seed).fit(rows)
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
