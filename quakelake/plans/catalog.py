@@ -251,11 +251,12 @@ def magnitude_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     bounds = per_step.agg(F.min("k").alias("lo"), F.max("k").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
-        return per_step.select(
+        # No finite magnitude at all: an empty table with the result columns.
+        return per_step.where(F.lit(False)).select(
             F.lit(None).cast("double").alias("threshold"),
             F.col("events_in_step").cast("bigint"),
             F.col("events_in_step").cast("bigint").alias("events_at_least"),
-        ).limit(0)
+        )
     spark = mags.sparkSession
     steps = spark.range(int(bounds["lo"]), int(bounds["hi"]) + 1).withColumnRenamed("id", "k")
     full = steps.join(per_step, "k", "left").fillna(0, ["events_in_step"])
