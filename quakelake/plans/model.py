@@ -223,12 +223,12 @@ def yearly_backtest(
 ) -> DataFrame:
     """Walk-forward test: each year scored by a forest trained on all earlier years.
 
-    The clean training columns are written once, partitioned by year, so each
-    year's training set is a partition-pruned scan.  Forests for different
+    The clean training columns are written once, each file sorted by year, so
+    every year's training and test scans skip row groups outside their years.  Forests for different
     years are independent distributed jobs and are submitted a few at a time.
     """
     clean = clean_history_frame(spark, data_dir).select(*FEATURES, LABEL, "Year")
-    stored = materialise(clean, "backtest_training", spread=True)
+    stored = materialise(clean, "backtest_training", spread=True, sort_within="Year")
     per_year = stored.groupBy("Year").agg(
         F.count(F.lit(1)).alias("n"), F.sum(LABEL).alias("s")
     )

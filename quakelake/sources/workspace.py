@@ -44,7 +44,9 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), "quakelake", f"{name}-{uuid.uuid4().hex}")
 
 
-def materialise(df: DataFrame, name: str, spread: bool = False) -> DataFrame:
+def materialise(
+    df: DataFrame, name: str, spread: bool = False, sort_within: str | None = None
+) -> DataFrame:
     """Write ``df`` below the checkpoint root and return it read back.
 
     Used where a job passes over the same intermediate rows several times
@@ -57,10 +59,15 @@ def materialise(df: DataFrame, name: str, spread: bool = False) -> DataFrame:
     has cores is redistributed first so every later pass runs in parallel;
     the check uses file metadata only and never runs the plan.  Input from
     many files (any real deployment) is written as it is partitioned.
+
+    ``sort_within`` sorts each written file by that column, so Parquet
+    row-group statistics let later range filters on it skip row groups.
     """
     spark = df.sparkSession
     if spread:
         cores = spark.sparkContext.defaultParallelism
         if len(df.inputFiles()) < cores:
             df = df.repartition(cores)
+    if sort_within:
+        df = df.sortWithinPartitions(sort_within)
     return publish(df, fresh_dir(spark, name))
