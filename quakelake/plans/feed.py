@@ -253,6 +253,45 @@ def latest_clean_feed_events(raw: DataFrame) -> DataFrame:
     return typed.dropna(subset=["date", "latitude", "longitude", "depth", "magnitude"])
 
 
+def feed_magnitude_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per UTC month and magnitude scale (latest versions), with the
+    scale's share of the month, to compare the feed's scale mix over time."""
+    latest = latest_versions(raw_feed(spark, data_dir))
+    per_scale = (
+        latest.where(to_instant("time").isNotNull())
+        .groupBy(F.substring("time", 1, 7).alias("month"), normalise_code("mag_type").alias("scale"))
+        .agg(F.count(F.lit(1)).alias("events"))
+    )
+    # The window runs over the aggregated (month, scale) rows only.
+    return per_scale.withColumn(
+        "share", F.col("events") / F.sum("events").over(Window.partitionBy("month"))
+    )
+
+
+def network_magnitude_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed network, how the latest feed magnitude of events shared with
+    the catalogue differs from the catalogue magnitude: events compared, mean
+    and mean absolute change, over changes computed from readable values."""
+    cat = catalog_events(clean_history_frame(spark, data_dir)).select(
+        "id", F.col("magnitude").alias("_catalog")
+    )
+    feed = latest_versions(raw_feed(spark, data_dir)).select(
+        "id", normalise_code("net").alias("code"), to_number("mag").alias("_feed")
+    )
+    change = F.col("_feed") - F.col("_catalog")
+    usable = F.col("_feed").isNotNull() & ~F.isnan("_feed")
+    return (
+        cat.join(feed, "id")
+        .groupBy("code")
+        .agg(
+            F.count(F.lit(1)).alias("shared_events"),
+            F.count(F.when(usable, 1)).alias("compared"),
+            F.avg(F.when(usable, change)).alias("mean_change"),
+            F.avg(F.when(usable, F.abs(change))).alias("mean_abs_change"),
+        )
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -340,3 +379,20 @@ SELECT c.id, c.magnitude AS catalog_magnitude, f.fm AS feed_magnitude,
                  * pow(sin(radians(f.flo - c.longitude) / 2), 2))) END AS moved_km
 FROM c JOIN f USING (id)
 """
+
+FEED_MAGNITUDE_TYPE_MIX_SQL = f"""
+SELECT month, scale, events, events / sum(events) OVER (PARTITION BY month) AS share FROM (
+  SELECT substr(time, 1, 7) AS month, {R.code('mag_type')} AS scale, count(*) AS events
+  FROM ({R.LATEST_FEED}) l WHERE {R.instant('time')} IS NOT NULL GROUP BY 1, 2) t
+"""
+
+NETWORK_MAGNITUDE_BIAS_SQL = f"""
+WITH c AS ({CATALOG_EVENTS_SQL}),
+f AS (SELECT id, {R.code('net')} AS code, {R.num('mag')} AS fm FROM ({R.LATEST_FEED}) l)
+SELECT f.code, count(*) AS shared_events,
+       count(*) FILTER (WHERE f.fm IS NOT NULL AND NOT isnan(f.fm)) AS compared,
+       avg(CASE WHEN f.fm IS NOT NULL AND NOT isnan(f.fm) THEN f.fm - c.magnitude END) AS mean_change,
+       avg(CASE WHEN f.fm IS NOT NULL AND NOT isnan(f.fm) THEN abs(f.fm - c.magnitude) END)
+           AS mean_abs_change
+FROM c JOIN f USING (id) GROUP BY f.code
+"""

@@ -16,6 +16,8 @@ EXACT = [
     (FD.feed_region_counts, FD.FEED_REGION_COUNTS_SQL),
     (FD.feed_network_summary, FD.FEED_NETWORK_SUMMARY_SQL),
     (FD.feed_catalog_revisions, FD.FEED_CATALOG_REVISIONS_SQL),
+    (FD.feed_magnitude_type_mix, FD.FEED_MAGNITUDE_TYPE_MIX_SQL),
+    (FD.network_magnitude_bias, FD.NETWORK_MAGNITUDE_BIAS_SQL),
 ]
 
 
