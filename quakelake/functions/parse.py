@@ -94,6 +94,18 @@ def parse_date(
     return parsed if pattern is None else F.when(c.rlike(pattern), parsed)
 
 
+def parse_timestamp(
+    c: str | Column, fmt: str = DAY_FIRST_FORMAT, pattern: str | None = DAY_FIRST_PATTERN
+) -> Column:
+    """Timestamp of text in format ``fmt``; NULL when it does not parse.
+
+    Like ``parse_date`` but keeps a time of day when the format has one.
+    """
+    c = _col(c)
+    parsed = F.try_to_timestamp(c, F.lit(fmt))
+    return parsed if pattern is None else F.when(c.rlike(pattern), parsed)
+
+
 def extract_year(date: Column) -> Column:
     """Calendar year of a date as int."""
     return F.year(date).cast("int")

@@ -135,3 +135,16 @@ def test_parse_rules(spark):
     dates = ["25/12/2001", "12/25/2001", "31/02/2001", "3/4/2001", " 01/01/2001", "2001-01-01T00:00:00Z", None]
     df = spark.createDataFrame([(t,) for t in dates], "d string")
     assert [r[0] for r in df.select(day_first_year("d")).collect()] == [2001, None, None, None, None, None, None]
+
+
+def test_parse_timestamp_with_other_formats(spark):
+    import datetime
+
+    from quakelake.functions.parse import extract_year, parse_timestamp
+
+    df = spark.createDataFrame([("2001-12-25 10:11:12",), ("2001-02-30 00:00:00",), ("junk",)], "t string")
+    got = df.select(parse_timestamp("t", "yyyy-MM-dd HH:mm:ss", None).alias("ts")).collect()
+    assert got[0]["ts"] == datetime.datetime(2001, 12, 25, 10, 11, 12)
+    assert got[1]["ts"] is None and got[2]["ts"] is None
+    years = df.select(extract_year(parse_timestamp("t", "yyyy-MM-dd HH:mm:ss", None))).collect()
+    assert [r[0] for r in years] == [2001, None, None]
