@@ -12,7 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from quakelake.functions.parse import day_first_year, to_number
+from quakelake.functions.parse import (
+    DAY_FIRST_FORMAT,
+    DAY_FIRST_PATTERN,
+    extract_year,
+    parse_date,
+    to_number,
+)
 from quakelake.sources.tables import require_columns
 
 # Catalogue columns the cleaned table does not carry: timing, error and
@@ -106,16 +112,22 @@ def drop_incomplete(df: DataFrame, subset: Iterable[str] | None = None) -> DataF
     return df.dropna(how="any", subset=list(subset) if subset is not None else None)
 
 
-def type_history_rows(raw: DataFrame) -> DataFrame:
+def type_history_rows(
+    raw: DataFrame,
+    date_format: str = DAY_FIRST_FORMAT,
+    date_pattern: str | None = DAY_FIRST_PATTERN,
+) -> DataFrame:
     """Typed catalogue rows: unused columns dropped, measures read as numbers,
-    and ``Year`` taken from the strictly day-first date.
+    and ``Year`` taken from the date (strictly day-first unless another
+    format and whole-text pattern are given).
 
     Columns the job does not know pass through as text, so the schema stays
     open to extra catalogue fields.
     """
     require_columns(raw, HISTORY_REQUIRED, "catalogue")
     kept = drop_columns(raw, HISTORY_DROPPED)
-    return cast_doubles(kept, MEASURES).withColumn("Year", day_first_year("date"))
+    year = extract_year(parse_date("date", date_format, date_pattern))
+    return cast_doubles(kept, MEASURES).withColumn("Year", year)
 
 
 def clean_history_rows(typed: DataFrame) -> DataFrame:

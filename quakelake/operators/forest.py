@@ -43,11 +43,16 @@ def assemble_features(features: Sequence[str] = FEATURES) -> VectorAssembler:
 
 
 def forest_estimator(
-    features: Sequence[str] = FEATURES, label: str = LABEL, seed: int = DEFAULT_SEED
+    features: Sequence[str] = FEATURES,
+    label: str = LABEL,
+    seed: int = DEFAULT_SEED,
+    params: dict | None = None,
 ) -> Pipeline:
+    """Feature assembly followed by the regression forest; ``params``
+    overrides individual forest settings."""
     forest = RandomForestRegressor(
         featuresCol="features", labelCol=label, predictionCol="prediction", seed=seed,
-        **FOREST_PARAMS,
+        **{**FOREST_PARAMS, **(params or {})},
     )
     return Pipeline(stages=[assemble_features(features), forest])
 
@@ -65,6 +70,7 @@ def train_forest(
     label: str = LABEL,
     seed: int = DEFAULT_SEED,
     stored: bool = False,
+    params: dict | None = None,
 ) -> PipelineModel:
     """Fit the forest on every training row; empty input is an error.
 
@@ -77,7 +83,7 @@ def train_forest(
         rows = training_rows(rows, features, label)
     if rows.isEmpty():
         raise EmptyTrainingSetError("the magnitude forest needs at least one training row")
-    return forest_estimator(features, label, seed).fit(rows)
+    return forest_estimator(features, label, seed, params).fit(rows)
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:

@@ -56,3 +56,20 @@ def test_drop_incomplete_and_failed_columns(spark):
     assert any(math.isinf(r["v"]) for r in kept)
     failed = [r[0] for r in df.select(K.failed_columns(df)).collect()]
     assert failed == [[], ["v"], ["v"], ["t"], []]
+
+
+def test_month_first_catalogues_use_another_date_format(spark):
+    df = spark.createDataFrame(
+        [("12/25/2001", "1", "2", "3", "4"), ("25/12/2001", "1", "2", "3", "4")],
+        "date string, latitude string, longitude string, depth string, magnitude string",
+    )
+    default = [r["Year"] for r in K.type_history_rows(df).collect()]
+    month_first = [r["Year"] for r in K.type_history_rows(df, "MM/dd/yyyy").collect()]
+    assert default == [None, 2001] and month_first == [2001, None]
+
+
+def test_forest_settings_can_be_overridden(spark):
+    from quakelake.operators.forest import forest_estimator
+
+    stages = forest_estimator(params={"numTrees": 5}).getStages()
+    assert stages[1].getNumTrees() == 5 and stages[1].getMaxDepth() == 5
