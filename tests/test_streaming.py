@@ -122,3 +122,37 @@ def test_merge_latest_versions_is_idempotent(spark, tmp_path):
     second = spark.read.parquet(table).drop("bucket").collect()
     assert sorted(map(tuple, first), key=str) == sorted(map(tuple, second), key=str)
     assert_same_rows(spark.read.parquet(table).drop("bucket"), d, FS.STREAM_FEED_UPSERT_SQL)
+
+
+def test_hourly_counts_drop_rows_beyond_the_lateness_allowance(spark, tmp_path):
+    src = data_dir("sf0.001")
+    feed = FD.raw_feed(spark, src)
+    template = feed.where(F.col("time").isNotNull()).limit(1).collect()[0].asDict()
+
+    def version(time, ident):
+        # made-up feed version: only the origin time and id differ
+        row = dict(template)
+        row.update(time=time, id=ident, updated=time, mag="3.0")
+        return tuple(row[c] for c in feed.columns)
+
+    schema = ", ".join(f"{c} string" for c in feed.columns)
+    data = str(tmp_path / "data")
+    target = os.path.join(data, "quake_feed.parquet")
+    first = [version(f"2024-06-10T{h:02d}:15:00Z", f"a{h}") for h in range(0, 12)]
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(target)
+    out = str(tmp_path / "out")
+    FS.stream_feed_hourly_counts_watermark(spark, data, out=out, lateness="2 hours")
+    # An hour is written once the watermark (latest origin time minus the
+    # allowance) passes its end; the 15:00 row moves it to 13:00.
+    late = [
+        version("2024-06-01T05:00:00Z", "too_late"),
+        version("2024-06-10T10:40:00Z", "in_time"),
+        version("2024-06-10T15:00:00Z", "advances"),
+    ]
+    spark.createDataFrame(late, schema).coalesce(1).write.mode("append").parquet(target)
+    result = FS.stream_feed_hourly_counts_watermark(spark, data, out=out, lateness="2 hours")
+    counts = {r["hour_start"].strftime("%m-%d %H"): r["events"] for r in result.collect()}
+    assert "06-01 05" not in counts
+    assert counts["06-10 10"] == 2 and counts["06-10 11"] == 1
+    assert "06-10 15" not in counts
+    assert sum(counts.values()) == 13
