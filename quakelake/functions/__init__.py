@@ -1,0 +1 @@
+"""Column expressions: text parsing, map projections and binning."""

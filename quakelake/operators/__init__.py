@@ -1,0 +1 @@
+"""Reusable DataFrame steps: cleaning, aggregates, version selection, top-k, forest."""

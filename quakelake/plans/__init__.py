@@ -1,0 +1 @@
+"""Jobs: each takes a session and a data folder and returns a DataFrame."""

@@ -1,0 +1 @@
+"""Reading raw tables, publishing tables and the shared work folder."""
