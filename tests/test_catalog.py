@@ -148,3 +148,19 @@ def test_parse_timestamp_with_other_formats(spark):
     assert got[1]["ts"] is None and got[2]["ts"] is None
     years = df.select(extract_year(parse_timestamp("t", "yyyy-MM-dd HH:mm:ss", None))).collect()
     assert [r[0] for r in years] == [2001, None, None]
+
+
+@pytest.mark.parametrize("ansi", ["false", "true"])
+def test_typing_does_not_depend_on_ansi_mode(spark, ansi):
+    from quakelake.plans import audit as A
+    from quakelake.plans import feed as FD
+
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        d = data_dir("odd")
+        assert_same_rows(C.type_history(spark, d), d, C.TYPE_HISTORY_SQL)
+        assert_same_rows(FD.clean_feed(spark, d), d, FD.CLEAN_FEED_SQL)
+        assert_same_rows(A.feed_field_profile(spark, d), d, A.FEED_FIELD_PROFILE_SQL)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
