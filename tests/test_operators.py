@@ -73,3 +73,25 @@ def test_forest_settings_can_be_overridden(spark):
 
     stages = forest_estimator(params={"numTrees": 5}).getStages()
     assert stages[1].getNumTrees() == 5 and stages[1].getMaxDepth() == 5
+
+
+def test_top_k_with_ties_equals_brute_force(spark):
+    import random
+
+    from quakelake.operators.ranking import top_ranked_with_ties
+
+    rng = random.Random(5)
+    # made-up scores: group "hot" holds most rows and many ties at the cut
+    rows = [("hot", float(rng.choice([9, 9, 9, 8, 7, 7, 6, 5, 5, 4])), i) for i in range(3000)]
+    rows += [("cold", float(rng.randint(0, 20)), 10_000 + i) for i in range(40)]
+    rows += [("tiny", 1.0, 20_000)]
+    df = spark.createDataFrame(rows, "g string, v double, k int")
+    got = sorted((r["g"], r["k"], r["rank"]) for r in top_ranked_with_ties(df, "g", "v", 10, salts=7).collect())
+    want = []
+    for g in {r[0] for r in rows}:
+        members = [r for r in rows if r[0] == g]
+        for _, v, k in members:
+            rank = 1 + sum(1 for _, w, _ in members if w > v)
+            if rank <= 10:
+                want.append((g, k, rank))
+    assert got == sorted(want)
