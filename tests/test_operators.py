@@ -95,3 +95,28 @@ def test_top_k_with_ties_equals_brute_force(spark):
             if rank <= 10:
                 want.append((g, k, rank))
     assert got == sorted(want)
+
+
+def test_latest_by_orders_null_lowest_and_breaks_ties_by_later_fields(spark):
+    from pyspark.sql import functions as F
+
+    from quakelake.operators.versions import latest_by
+
+    # made-up versions: (key, published, text) with NULL publication times and ties
+    rows = [
+        ("a", None, "z"), ("a", 5, "b"), ("a", 5, "c"), ("a", 3, "zz"),
+        ("b", None, "x"), ("b", None, "y"),
+        ("c", 1, None), ("c", 1, "a"),
+    ]
+    df = spark.createDataFrame(rows, "key string, published int, text string")
+    got = {r["key"]: (r["published"], r["text"]) for r in
+           latest_by(df, "key", [F.col("published"), F.col("text")], ["published", "text"]).collect()}
+
+    def order(r):
+        return (r[1] is not None, r[1] or 0, r[2] is not None, r[2] or "")
+
+    want = {}
+    for r in rows:
+        if r[0] not in want or order(r) > order(want[r[0]]):
+            want[r[0]] = r
+    assert got == {k: (v[1], v[2]) for k, v in want.items()}
