@@ -156,3 +156,25 @@ def test_hourly_counts_drop_rows_beyond_the_lateness_allowance(spark, tmp_path):
     assert counts["06-10 10"] == 2 and counts["06-10 11"] == 1
     assert "06-10 15" not in counts
     assert sum(counts.values()) == 13
+
+
+def test_stream_yearly_summary_year_vanishes_when_a_nan_arrives(spark, tmp_path):
+    catalog = spark.read.parquet(os.path.join(data_dir("sf0.001"), "quake_catalog.parquet"))
+    names = catalog.columns
+
+    def record(date, mag):
+        # made-up catalogue record: only the date and magnitude matter here
+        values = dict.fromkeys(names, "x")
+        values.update(date=date, latitude="1", longitude="2", depth="3", magnitude=mag)
+        return tuple(values[c] for c in names)
+
+    schema = ", ".join(f"{c} string" for c in names)
+    data = str(tmp_path / "data")
+    target = os.path.join(data, "quake_catalog.parquet")
+    out = str(tmp_path / "out")
+    spark.createDataFrame([record("01/01/2001", "5.0"), record("01/01/2002", "6.0")], schema).coalesce(1).write.parquet(target)
+    first = {r["Year"]: r["Count"] for r in CS.stream_yearly_summary(spark, data, out=out).collect()}
+    assert first == {2001: 1, 2002: 1}
+    spark.createDataFrame([record("02/01/2001", "NaN"), record("02/01/2002", "7.0")], schema).coalesce(1).write.mode("append").parquet(target)
+    second = {r["Year"]: (r["Count"], r["MAX_Magnitude"]) for r in CS.stream_yearly_summary(spark, data, out=out).collect()}
+    assert second == {2002: (2, 7.0)}
