@@ -96,3 +96,11 @@ def common_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_dropped",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def without_common_lines(docs: DataFrame) -> DataFrame:
+    """``docs`` with the text of the lines that stay, and ``n_chars``, if there, brought in line."""
+    row = F.col("row").withField("text", F.col("kept"))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.length("kept").cast(docs.schema["n_chars"].dataType))
+    return drop_common_lines(docs).select(row.alias("row")).select("row.*")

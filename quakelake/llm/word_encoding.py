@@ -91,9 +91,10 @@ def encode_texts(docs: DataFrame, tokenizer: str, remember: int = 300_000) -> Da
 
 
 def encoding_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Per document, its number of tokens and digests of its ids and of the decoded text."""
+    """Per document, its ids, their number and digests of them and of the decoded text."""
     return encode_texts(docs, tokenizer).select(
         "doc_id",
+        "ids",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
@@ -102,4 +103,5 @@ def encoding_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token digests of every stored document with the 50k byte-level vocabulary."""
-    return encoding_digests(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    docs = read_table(spark, data_dir, "documents")
+    return encoding_digests(docs, tokenizer_file("byte_bpe_50k.json")).drop("ids")
