@@ -52,6 +52,7 @@ def seeds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     chosen = np.zeros(n, bool)
     for i in range(width):
         chosen[i : i + len(low)] |= runs[i : i + len(low)] == low
+    chosen[1:] &= runs[1:] != runs[:-1]  # a word said over and over is one seed
     at = np.flatnonzero(chosen)
     return runs[at].view(np.int64), at
 
