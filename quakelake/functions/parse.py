@@ -25,12 +25,12 @@ NUMBER_PATTERN = (
 )
 
 # Day-first catalogue date: exactly dd/MM/yyyy, nothing around it.
-DAY_FIRST_PATTERN = r"^\d{2}/\d{2}/\d{4}$"
+DAY_FIRST_PATTERN = r"^\d{2}/\d{2}/\d{4}\z"
 DAY_FIRST_FORMAT = "dd/MM/yyyy"
 
 # ISO 8601 UTC instant: yyyy-MM-ddTHH:mm:ss, an optional fraction of one to
 # nine digits, then Z or +00:00.
-INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|\+00:00)$"
+INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|\+00:00)\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -131,6 +131,11 @@ def to_instant(c: str | Column) -> Column:
     return F.when(c.rlike(INSTANT_PATTERN), c.try_cast("timestamp"))
 
 
+def instant_fraction(c: str | Column) -> Column:
+    """Fraction of a second of an instant as nine digits; timestamps keep only six."""
+    return F.rpad(F.regexp_extract(_col(c), r"\.(\d+)", 1), 9, "0")
+
+
 def instant_utc_day(c: str | Column) -> Column:
     """UTC calendar date of a readable instant, taken from its own digits."""
     c = _col(c)

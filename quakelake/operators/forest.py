@@ -15,7 +15,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quakelake.sources.workspace import materialise
+from quakelake.functions.parse import is_finite
 
 # Model inputs, in this order and unscaled, and the label.
 FEATURES = ("latitude", "longitude", "depth")
@@ -31,6 +31,9 @@ FOREST_PARAMS = dict(
     bootstrap=True,
 )
 DEFAULT_SEED = 42
+# Partitions of the training rows.  The fitted forest depends on how its rows
+# are dealt out, so this number is fixed, whatever the data or the cluster.
+TRAINING_PARTITIONS = 16
 
 
 class EmptyTrainingSetError(ValueError):
@@ -58,10 +61,20 @@ def forest_estimator(
 
 
 def training_rows(
-    train: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL
+    train: DataFrame,
+    features: Sequence[str] = FEATURES,
+    label: str = LABEL,
+    partitions: int = TRAINING_PARTITIONS,
 ) -> DataFrame:
-    """The feature and label columns of the training rows, stored once."""
-    return materialise(train.select(*features, label), "forest_training", spread=True)
+    """The rows the forest learns from, dealt out and ordered by their values alone.
+
+    Rows with an infinite value can't be split on and are left out.
+    """
+    columns = [*features, label]
+    rows = train.select(*columns)
+    for c in columns:
+        rows = rows.where(is_finite(c))
+    return rows.repartition(partitions, *columns).sortWithinPartitions(*columns)
 
 
 def train_forest(
@@ -69,18 +82,15 @@ def train_forest(
     features: Sequence[str] = FEATURES,
     label: str = LABEL,
     seed: int = DEFAULT_SEED,
-    stored: bool = False,
+    partitions: int = TRAINING_PARTITIONS,
     params: dict | None = None,
 ) -> PipelineModel:
-    """Fit the forest on every training row; empty input is an error.
+    """Fit the forest on every finite training row; none is an error.
 
-    Unless ``stored`` says the input already is a stored table, the training
-    columns are written once first, so the forest's repeated passes read
-    a compact stored table instead of re-running the parsing plan.
+    The same rows, seed and ``partitions`` give the same forest on any
+    machine.  All training passes reuse the one shuffle that deals the rows out.
     """
-    rows = train.select(*features, label)
-    if not stored:
-        rows = training_rows(rows, features, label)
+    rows = training_rows(train, features, label, partitions)
     if rows.isEmpty():
         raise EmptyTrainingSetError("the magnitude forest needs at least one training row")
     return forest_estimator(features, label, seed, params).fit(rows)

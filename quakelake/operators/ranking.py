@@ -1,11 +1,8 @@
 """Top-k per group with ties, safe against one group holding most rows.
 
-A plain ``rank()`` window partitioned by the group sends a whole group to one
-task.  Here the rows are first spread over ``salts`` sub-groups by a hash of
-the whole row and ranked there; only rows ranked within k in their sub-group
-can be within k overall, and every row that beats such a row is kept too, so a
-second rank over the survivors (at most ``salts`` times k plus ties per
-group) gives the exact global rank.
+The largest k distinct values of each group are found first, from counts that
+every task combines before the shuffle.  Only rows at or above the k-th value
+go on; their ranks come from counts per value, so no window runs over rows.
 """
 
 from __future__ import annotations
@@ -14,21 +11,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_ranked_with_ties(
-    df: DataFrame, group: str, order: str, k: int, salts: int = 64
-) -> DataFrame:
-    """Rows whose rank (1 + rows of the group with a strictly larger ``order``)
-    is at most ``k``, with the rank in column ``rank``."""
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salts))
-    local = Window.partitionBy(group, "_salt").orderBy(F.col(order).desc())
-    candidates = (
-        df.withColumn("_salt", salt)
-        .withColumn("_local_rank", F.rank().over(local))
-        .where(F.col("_local_rank") <= k)
-        .drop("_salt", "_local_rank")
+def top_ranked_with_ties(df: DataFrame, group: str, order: str, k: int) -> DataFrame:
+    """Distinct rows whose rank (1 + distinct rows of the group with a strictly
+    larger ``order``) is at most ``k``, with the rank in column ``rank``."""
+    from_largest = Window.partitionBy(group).orderBy(F.col(order).desc())
+    values = df.where(F.col(order).isNotNull()).select(group, order).distinct()
+    cut = (
+        values.withColumn("_place", F.row_number().over(from_largest))
+        .where(F.col("_place") <= k)
+        .groupBy(group)
+        .agg(F.min(order).alias("_cut"))
     )
-    overall = Window.partitionBy(group).orderBy(F.col(order).desc())
-    return (
-        candidates.withColumn("rank", F.rank().over(overall).cast("int"))
+    largest = df.join(cut, group).where(F.col(order) >= F.col("_cut")).drop("_cut").distinct()
+    larger = F.sum("_n").over(from_largest.rowsBetween(Window.unboundedPreceding, -1))
+    ranks = (
+        largest.groupBy(group, order)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select(group, order, (F.coalesce(larger, F.lit(0)) + 1).cast("int").alias("rank"))
         .where(F.col("rank") <= k)
     )
+    return largest.join(ranks, [group, order])

@@ -221,8 +221,7 @@ def depth_class_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_events_per_year(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k largest distinct clean events of each year, ties at the cut kept."""
-    distinct_rows = clean_history_frame(spark, data_dir).dropDuplicates()
-    ranked = top_ranked_with_ties(distinct_rows, "Year", "magnitude", k)
+    ranked = top_ranked_with_ties(clean_history_frame(spark, data_dir), "Year", "magnitude", k)
     return ranked.select(
         "Year", "rank", "id", "date", "latitude", "longitude", "depth", "magnitude"
     )
@@ -257,17 +256,19 @@ def magnitude_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("events_in_step").cast("bigint"),
             F.col("events_in_step").cast("bigint").alias("events_at_least"),
         )
-    spark = mags.sparkSession
-    steps = spark.range(int(bounds["lo"]), int(bounds["hi"]) + 1).withColumnRenamed("id", "k")
-    full = steps.join(per_step, "k", "left").fillna(0, ["events_in_step"])
-    # Cumulative count from the top step down, over the step table only.
-    at_least = F.sum("events_in_step").over(
-        Window.orderBy(F.col("k").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    )
+    # Cumulative count from the top step down, over steps with events only; the
+    # empty steps above each one are filled in afterwards with the same count.
+    down = Window.orderBy(F.col("k").desc())
+    full = per_step.select(
+        "k",
+        "events_in_step",
+        F.sum("events_in_step").over(down.rowsBetween(Window.unboundedPreceding, 0)).alias("at_least"),
+        F.coalesce(F.lead("k").over(down) + 1, F.col("k")).alias("from"),
+    ).withColumn("step", F.explode(F.sequence("from", "k")))
     return full.select(
-        (F.col("k") / F.lit(10.0)).alias("threshold"),
-        F.col("events_in_step").cast("bigint").alias("events_in_step"),
-        at_least.cast("bigint").alias("events_at_least"),
+        (F.col("step") / F.lit(10.0)).alias("threshold"),
+        F.when(F.col("step") == F.col("k"), F.col("events_in_step")).otherwise(0).cast("bigint").alias("events_in_step"),
+        F.col("at_least").cast("bigint").alias("events_at_least"),
     )
 
 

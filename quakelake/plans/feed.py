@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quakelake.functions.geo import haversine_km
 from quakelake.functions.parse import (
     finite_or_null,
+    instant_fraction,
     instant_utc_day,
     normalise_code,
     normalise_label,
@@ -28,7 +29,10 @@ from quakelake.plans.catalog import clean_history_frame
 from quakelake.sources.tables import FEED, NETWORKS, read_table
 
 # Columns of the raw feed, in table order.
-FEED_COLUMNS = tuple(R.FEED_COLUMNS)
+FEED_COLUMNS = tuple(
+    "time latitude longitude depth mag mag_type nst gap dmin rms net id updated place "
+    "type horizontal_error depth_error mag_error mag_nst status location_source mag_source".split()
+)
 # Prefix of places given relative to a coast instead of a town.
 COAST_PREFIX = "off the coast of "
 
@@ -44,60 +48,50 @@ def clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def version_order(df: DataFrame) -> list[Column]:
-    """Ordering of feed versions: publication instant (unreadable lowest),
-    then every raw column as text, NULL lowest."""
-    return [to_instant("updated").alias("_published")] + [F.col(c) for c in FEED_COLUMNS]
+    """Ordering of feed versions: publication instant (unreadable lowest) to
+    the nanosecond, then every raw column as text, NULL lowest."""
+    published = to_instant("updated")
+    fraction = F.when(published.isNotNull(), instant_fraction("updated"))
+    return [published.alias("_published"), fraction.alias("_fraction")] + [
+        F.col(c) for c in FEED_COLUMNS
+    ]
 
 
-def _version_groups(raw: DataFrame, *extra) -> DataFrame:
-    """Per (id, updated text): row count and the greatest row of the group.
+def latest_versions(raw: DataFrame) -> DataFrame:
+    """One row per non-NULL id: its latest version.
 
-    The first level of a two-level aggregate: it collapses repeats inside
-    each task, and the second level (per id) then sees one row per version.
+    One aggregate by id; the result keeps that partitioning, so joins on id
+    need no new shuffle.
     """
     keyed = raw.where(F.col("id").isNotNull())
-    return keyed.groupBy("id", "updated").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.max(F.struct(*version_order(keyed))).alias("_last"),
-        *extra,
-    )
+    return latest_by(keyed, "id", version_order(keyed), FEED_COLUMNS)
 
 
-def latest_versions(raw: DataFrame) -> DataFrame:
-    """One row per non-NULL id: its latest version, with version and row counts."""
-    per_id = _version_groups(raw).groupBy("id").agg(
-        F.max("_last").alias("_last"),
-        F.count("updated").alias("versions"),
-        F.sum("_n").alias("rows"),
-    )
-    # ``id`` is taken from the grouping key, not the struct, so the result
-    # keeps its hash partitioning by id and joins on id need no new shuffle.
-    return per_id.select(
-        *[F.col(c) if c == "id" else F.col(f"_last.{c}").alias(c) for c in FEED_COLUMNS],
-        "versions",
-        "rows",
-    )
+def version_counts(raw: DataFrame) -> DataFrame:
+    """Per non-NULL id, its number of versions and of delivered rows."""
+    per_version = raw.where(F.col("id").isNotNull()).groupBy("id", "updated").agg(F.count(F.lit(1)).alias("n"))
+    return per_version.groupBy("id").agg(F.count("updated").alias("versions"), F.sum("n").alias("rows"))
 
 
 def feed_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest published version of each feed event."""
-    return latest_versions(raw_feed(spark, data_dir))
+    raw = raw_feed(spark, data_dir)
+    return latest_versions(raw).join(version_counts(raw), "id").select(*FEED_COLUMNS, "versions", "rows")
 
 
 def feed_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event: rows, versions, first and last publication, magnitude change
     from the earliest to the latest version, and whether it became reviewed."""
     raw = raw_feed(spark, data_dir).where(F.col("id").isNotNull())
-    groups = _version_groups(raw, F.min(F.struct(*version_order(raw))).alias("_first"))
     published = to_instant("updated")
-    stats = groups.groupBy("id").agg(
-        F.sum("_n").alias("rows"),
-        F.count("updated").alias("versions"),
+    version = F.struct(*version_order(raw))
+    picked = raw.groupBy("id").agg(
         F.min(published).alias("first_published"),
         F.max(published).alias("last_published"),
-        F.max("_last").alias("_last"),
-        F.min("_first").alias("_first"),
+        F.max(version).alias("_last"),
+        F.min(version).alias("_first"),
     )
+    stats = picked.join(version_counts(raw), "id")
     last_mag = to_number(F.col("_last.mag"))
     first_mag = to_number(F.col("_first.mag"))
     bad = (

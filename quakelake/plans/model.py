@@ -27,7 +27,6 @@ from quakelake.operators.forest import (
     score,
     squared_error_mean,
     train_forest,
-    training_rows,
 )
 from quakelake.plans import sqlrules as R
 from quakelake.plans.catalog import clean_history_frame
@@ -91,10 +90,6 @@ def combined_map_layers(spark: SparkSession, data_dir: str, seed: int = DEFAULT_
     return history.unionByName(prediction_map_layer(spark, data_dir, seed))
 
 
-def _stored_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training_rows(clean_history_frame(spark, data_dir))
-
-
 def _training_stats(train: DataFrame) -> tuple[int, float | None]:
     row = train.agg(F.count(F.lit(1)), F.avg(LABEL)).first()
     return int(row[0]), row[1]
@@ -118,9 +113,9 @@ def baseline_mean_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_vs_mean_rmse(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """The forest's error on the clean feed beside the mean predictor's."""
-    train = _stored_training(spark, data_dir)
+    train = clean_history_frame(spark, data_dir).select(*FEATURES, LABEL)
     train_rows, mean = _training_stats(train)
-    model = train_forest(train, seed=seed, stored=True)
+    model = train_forest(train, seed=seed)
     scored = score(model, clean_feed(spark, data_dir))
     return scored.agg(
         F.lit(train_rows).cast("bigint").alias("training_rows"),
@@ -208,9 +203,9 @@ def _typed_with_code(raw: DataFrame) -> DataFrame:
 
 def training_fit_rmse(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """In-sample error of the forest beside the mean predictor's."""
-    train = _stored_training(spark, data_dir)
+    train = clean_history_frame(spark, data_dir).select(*FEATURES, LABEL)
     train_rows, mean = _training_stats(train)
-    model = train_forest(train, seed=seed, stored=True)
+    model = train_forest(train, seed=seed)
     return score(model, train).agg(
         F.count(F.lit(1)).alias("rows"),
         squared_error_mean(F.lit(mean).cast("double"), F.col(LABEL)).alias("mean_rmse"),
@@ -228,7 +223,7 @@ def yearly_backtest(
     years are independent distributed jobs and are submitted a few at a time.
     """
     clean = clean_history_frame(spark, data_dir).select(*FEATURES, LABEL, "Year")
-    stored = materialise(clean, "backtest_training", spread=True, sort_within="Year")
+    stored = materialise(clean, "backtest_training", sort_within="Year")
     per_year = stored.groupBy("Year").agg(
         F.count(F.lit(1)).alias("n"), F.sum(LABEL).alias("s")
     )
@@ -242,7 +237,7 @@ def yearly_backtest(
     years = [r["Year"] for r in history.select("Year").orderBy("Year").collect()]
 
     def forest_error(year: int) -> tuple[int, float | None]:
-        model = train_forest(stored.where(F.col("Year") < year), seed=seed, stored=True)
+        model = train_forest(stored.where(F.col("Year") < year), seed=seed)
         return year, rmse(score(model, stored.where(F.col("Year") == year)))
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:

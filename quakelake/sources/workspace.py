@@ -2,16 +2,13 @@
 
 Written tables and streaming checkpoints must live on storage every executor
 and the driver share.  The session's checkpoint directory
-(``spark.checkpoint.dir``) names that place on a cluster, so jobs put their
-output below it.  Only a local session without one gets a fresh folder of its
-own; a cluster session without one is an error rather than a silent
-machine-local path.
+(``spark.checkpoint.dir``) names that place; a session without one uses its
+warehouse folder, which every session has.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,22 +17,11 @@ from quakelake.sources.tables import publish
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint directory of the session, set locally if absent."""
+    """The shared checkpoint directory of the session, set if absent."""
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            sc.setCheckpointDir(root)
-            root = sc.getCheckpointDir()
-    if root:
-        return root
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at storage shared by the cluster"
-        )
-    root = tempfile.mkdtemp(prefix="quakelake-")
-    sc.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        warehouse = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_work")
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or warehouse)
     return sc.getCheckpointDir()
 
 
@@ -44,30 +30,35 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), "quakelake", f"{name}-{uuid.uuid4().hex}")
 
 
-def materialise(
-    df: DataFrame, name: str, spread: bool = False, sort_within: str | None = None
-) -> DataFrame:
+def materialise(df: DataFrame, name: str, sort_within: str | None = None) -> DataFrame:
     """Write ``df`` below the checkpoint root and return it read back.
 
-    Used where a job passes over the same intermediate rows several times
-    (the forest's training passes, a small per-value table that gives both
-    bounds and bins): reading a compact stored table is cheaper than
-    re-running the parsing plan, and a stored table survives the loss of an
-    executor.
-
-    With ``spread``, row-level input read from fewer files than the session
-    has cores is redistributed first so every later pass runs in parallel;
-    the check uses file metadata only and never runs the plan.  Input from
-    many files (any real deployment) is written as it is partitioned.
+    Used where a job passes over the same intermediate rows several times:
+    reading a compact stored table is cheaper than re-running the plan, and a
+    stored table survives the loss of an executor.
 
     ``sort_within`` sorts each written file by that column, so Parquet
     row-group statistics let later range filters on it skip row groups.
     """
-    spark = df.sparkSession
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if len(df.inputFiles()) < cores:
-            df = df.repartition(cores)
     if sort_within:
         df = df.sortWithinPartitions(sort_within)
-    return publish(df, fresh_dir(spark, name))
+    return publish(df, fresh_dir(df.sparkSession, name))
+
+
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as it takes it."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
+
+
+def numbered_folders(spark: SparkSession, parent: str, name: str) -> list[int]:
+    """Numbers of the folders ``name=N`` below ``parent`` that were written completely."""
+    files, where = _file_system(spark, os.path.join(parent, f"{name}=*", "_SUCCESS"))
+    found = files.globStatus(where) or []
+    return sorted(int(f.getPath().getParent().getName().partition("=")[2]) for f in found)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the running job itself wrote."""
+    files, where = _file_system(spark, path)
+    files.delete(where, True)

@@ -21,11 +21,10 @@ from quakelake.operators.forest import DEFAULT_SEED, score, train_forest
 from quakelake.plans import sqlrules as R
 from quakelake.plans.audit import feed_rejections
 from quakelake.plans.catalog import clean_history_frame
-from quakelake.operators.versions import latest_by
-from quakelake.plans.feed import FEED_COLUMNS, version_order
+from quakelake.plans.feed import FEED_COLUMNS, latest_versions
 from quakelake.plans.model import PREDICTION_YEAR
 from quakelake.sources.tables import FEED
-from quakelake.sources.workspace import fresh_dir
+from quakelake.sources.workspace import fresh_dir, numbered_folders, remove_own
 from quakelake.streaming.common import read_batches, run_available, stream_table, write_batch
 
 CLEAN_FEED_SCHEMA = "date string, latitude double, longitude double, depth double, magnitude double"
@@ -63,37 +62,24 @@ def quarantined_feed_rows(spark: SparkSession, out: str, raw_schema: StructType)
     return read_batches(spark, os.path.join(out, "quarantine"), schema)
 
 
-def merge_latest_versions(
-    spark: SparkSession, table: str, staging: str, updates: DataFrame, buckets: int
-) -> None:
-    """Merge feed rows into the events table at ``table``, keeping per id the
-    greatest version (publication instant, then row text).
+def fold_changes(spark: SparkSession, out: str) -> None:
+    """Merge stored micro-batches under ``out/changes`` into a new snapshot of the events.
 
-    The table is partitioned by a hash bucket of the id.  Only buckets that
-    ``updates`` touch are read, merged, staged under ``staging`` and then
-    swapped in with dynamic partition overwrite; other buckets are not
-    rewritten.  Merging the same rows again changes nothing.
+    A snapshot is numbered by the last batch in it and counts once it is
+    complete, so a stopped run leaves the one before in force and the next run
+    folds the same changes again.  Merging a row twice changes nothing.
     """
-    bucket = F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
-    incoming = updates.where(F.col("id").isNotNull()).withColumn("bucket", bucket)
-    touched = incoming.select("bucket").distinct()
-    candidates = incoming
-    try:
-        current = spark.read.parquet(table).select(*FEED_COLUMNS, "bucket")
-        # ``touched`` holds at most ``buckets`` rows, so broadcasting it is bounded.
-        candidates = current.join(F.broadcast(touched), "bucket", "left_semi").unionByName(incoming)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-    merged = latest_by(candidates, "id", version_order(candidates), list(FEED_COLUMNS) + ["bucket"])
-    merged.select(*FEED_COLUMNS, "bucket").write.mode("overwrite").parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table)
-    )
+    done = numbered_folders(spark, os.path.join(out, "events"), "snapshot")
+    batches = numbered_folders(spark, os.path.join(out, "changes"), "batch")
+    new = [n for n in batches if not done or n > done[-1]]
+    if not new:
+        return
+    rows = spark.read.parquet(*[os.path.join(out, "changes", f"batch={n}") for n in new])
+    if done:
+        current = spark.read.parquet(os.path.join(out, "events", f"snapshot={done[-1]}"))
+        rows = current.unionByName(rows)
+    folded = latest_versions(rows).select(*FEED_COLUMNS)
+    folded.write.mode("overwrite").parquet(os.path.join(out, "events", f"snapshot={new[-1]}"))
 
 
 def stream_feed_upsert(
@@ -101,28 +87,32 @@ def stream_feed_upsert(
     data_dir: str,
     out: str | None = None,
     max_files_per_trigger: int | None = None,
-    buckets: int = 64,
 ) -> DataFrame:
-    """Keep ``out/events`` equal to the latest version of every feed event.
+    """Keep a table of the latest version of every feed event.
 
-    Each micro-batch is merged into the events table by id (see
-    ``merge_latest_versions``): the table itself is the per-id state, the
-    stream checkpoint records which input was merged, and a replayed batch
-    merges to the same result, so a restart neither loses nor repeats input.
-    An old version arriving after a newer one never replaces it.
+    Each micro-batch writes only the latest versions among its own rows; at
+    the end of a run they are folded into a new snapshot (see
+    ``fold_changes``) and this run's batches are deleted.  A restart neither
+    loses nor repeats input, and an old version arriving after a newer one
+    never replaces it.
     """
     out = out or fresh_dir(spark, "stream_feed_upsert")
-    table = os.path.join(out, "events")
+    changes, written = os.path.join(out, "changes"), []
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        staging = os.path.join(out, "_staging", f"batch={batch_id}")
-        merge_latest_versions(spark, table, staging, batch, buckets)
+        write_batch(latest_versions(batch).select(*FEED_COLUMNS), changes, batch_id)
+        written.append(batch_id)
 
     raw = stream_table(spark, data_dir, FEED, max_files_per_trigger)
     run_available(raw.writeStream.foreachBatch(each), out)
-    return read_batches(spark, table, ", ".join(f"{c} string" for c in FEED_COLUMNS)).drop(
-        "bucket"
-    )
+    fold_changes(spark, out)
+    for batch_id in written:
+        remove_own(spark, os.path.join(changes, f"batch={batch_id}"))
+    done = numbered_folders(spark, os.path.join(out, "events"), "snapshot")
+    schema = ", ".join(f"{c} string" for c in FEED_COLUMNS)
+    if not done:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(os.path.join(out, "events", f"snapshot={done[-1]}"))
 
 
 def stream_feed_daily_counts(
@@ -163,8 +153,9 @@ def stream_feed_hourly_counts_watermark(
     lateness: str = "2 days",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Feed rows per UTC hour of origin time, each hour written once it closes;
-    ``max_mag`` is the largest finite magnitude of the hour.
+    """Feed events per UTC hour of origin time, each hour written once it closes;
+    ``max_mag`` is the largest finite magnitude of the hour.  An event counts
+    once in an hour, however many of its versions arrive.
 
     The watermark trails the latest origin time seen by ``lateness``; rows
     older than that are dropped and the hour's count is final when emitted.
@@ -173,10 +164,12 @@ def stream_feed_hourly_counts_watermark(
     table = os.path.join(out, "hourly_counts")
     raw = stream_table(spark, data_dir, FEED, max_files_per_trigger)
     hourly = (
-        raw.select(to_instant("time").alias("event_time"), finite_or_null(to_number("mag")).alias("mag"))
+        raw.select("id", to_instant("time").alias("event_time"), finite_or_null(to_number("mag")).alias("mag"))
         .where(F.col("event_time").isNotNull())
         .withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", "1 hour"))
+        .groupBy(F.window("event_time", "1 hour"), "id")
+        .agg(F.max("mag").alias("mag"))
+        .groupBy(F.window(F.window_time("window"), "1 hour"))
         .agg(F.count(F.lit(1)).alias("events"), F.max("mag").alias("max_mag"))
         .select(
             F.col("window.start").alias("hour_start"),

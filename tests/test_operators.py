@@ -86,7 +86,7 @@ def test_top_k_with_ties_equals_brute_force(spark):
     rows += [("cold", float(rng.randint(0, 20)), 10_000 + i) for i in range(40)]
     rows += [("tiny", 1.0, 20_000)]
     df = spark.createDataFrame(rows, "g string, v double, k int")
-    got = sorted((r["g"], r["k"], r["rank"]) for r in top_ranked_with_ties(df, "g", "v", 10, salts=7).collect())
+    got = sorted((r["g"], r["k"], r["rank"]) for r in top_ranked_with_ties(df, "g", "v", 10).collect())
     want = []
     for g in {r[0] for r in rows}:
         members = [r for r in rows if r[0] == g]

@@ -38,8 +38,8 @@ def test_summary_scan_reads_only_date_and_magnitude(spark):
 def test_revisions_join_reuses_the_id_partitioning(spark, no_broadcast):
     plan = _plan(FD.feed_catalog_revisions(spark, data_dir("sf0.01")))
     assert "SortMergeJoin" in plan
-    # catalogue side: one shuffle by id; feed side: by (id, updated), then by id
-    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 3
+    # one shuffle by id on either side, which the join reuses
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 2
 
 
 def test_network_list_meets_only_aggregated_rows(spark, no_broadcast):

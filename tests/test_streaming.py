@@ -112,16 +112,25 @@ def test_stream_hourly_counts(spark):
     assert 0 < sum(r["events"] for r in rows) <= readable
 
 
-def test_merge_latest_versions_is_idempotent(spark, tmp_path):
-    d = data_dir("sf0.001")
-    raw = FD.raw_feed(spark, d)
-    table = str(tmp_path / "events")
-    FS.merge_latest_versions(spark, table, str(tmp_path / "s1"), raw, 8)
-    first = spark.read.parquet(table).drop("bucket").collect()
-    FS.merge_latest_versions(spark, table, str(tmp_path / "s2"), raw, 8)
-    second = spark.read.parquet(table).drop("bucket").collect()
-    assert sorted(map(tuple, first), key=str) == sorted(map(tuple, second), key=str)
-    assert_same_rows(spark.read.parquet(table).drop("bucket"), d, FS.STREAM_FEED_UPSERT_SQL)
+def test_upsert_survives_a_stop_before_its_changes_are_folded(spark, tmp_path, monkeypatch):
+    d, out = data_dir("sf0.001"), str(tmp_path / "out")
+
+    def stopped(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(FS, "fold_changes", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            FS.stream_feed_upsert(spark, d, out=out)
+    assert_same_rows(FS.stream_feed_upsert(spark, d, out=out), d, FS.STREAM_FEED_UPSERT_SQL)
+    # Nothing new arrived: another run changes nothing.
+    assert_same_rows(FS.stream_feed_upsert(spark, d, out=out), d, FS.STREAM_FEED_UPSERT_SQL)
+
+
+def test_upsert_deletes_its_own_batches(spark, tmp_path):
+    out = tmp_path / "out"
+    FS.stream_feed_upsert(spark, data_dir("sf0.001"), out=str(out))
+    assert not list((out / "changes").glob("batch=*"))
 
 
 def test_hourly_counts_drop_rows_beyond_the_lateness_allowance(spark, tmp_path):
@@ -147,6 +156,7 @@ def test_hourly_counts_drop_rows_beyond_the_lateness_allowance(spark, tmp_path):
     late = [
         version("2024-06-01T05:00:00Z", "too_late"),
         version("2024-06-10T10:40:00Z", "in_time"),
+        version("2024-06-10T10:50:00Z", "in_time"),  # a second version in the same hour
         version("2024-06-10T15:00:00Z", "advances"),
     ]
     spark.createDataFrame(late, schema).coalesce(1).write.mode("append").parquet(target)
