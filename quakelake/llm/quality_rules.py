@@ -94,7 +94,7 @@ def base_failed(facts: TextFacts) -> bool:
 RULES = (
     Rule("symbols", lambda f: f.n_symbols > 0.1 * len(f.words)),
     Rule("word length", lambda f: not 2 <= f.word_chars / max(1, len(f.words)) <= 25),
-    Rule("repeated lines", lambda f: f.n_dup_lines > 0.3 * (f.text.count("\n") + 1)),
+    Rule("repeated lines", lambda f: f.n_dup_lines > max(5, 0.3 * (f.text.count("\n") + 1))),
     Rule("few distinct words", lambda f: f.distinct_share < 0.02),
     Rule("shouting", lambda f: f.upper_share > 0.5),
     Rule("no sentences", lambda f: len(f.words) > 200 * len(re.findall(r"[.!?。！？…]", f.text))),
