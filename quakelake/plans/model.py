@@ -9,6 +9,8 @@ scalar and stamped as a literal, so no row-level data passes the driver.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quakelake.functions.binning import bin_index, observed_edges
-from quakelake.functions.parse import normalise_code, to_number
+from quakelake.functions.parse import is_finite, normalise_code, to_number
 from quakelake.operators.cleaning import constant_columns, drop_incomplete
 from quakelake.operators.forest import (
     DEFAULT_SEED,
@@ -32,7 +34,7 @@ from quakelake.plans import sqlrules as R
 from quakelake.plans.catalog import clean_history_frame
 from quakelake.plans.dashboard import history_layer, map_layer
 from quakelake.plans.feed import clean_feed, raw_feed
-from quakelake.sources.workspace import materialise
+from quakelake.sources.workspace import fresh_dir, materialise
 
 # The year stamped on every prediction row.
 PREDICTION_YEAR = 2024
@@ -50,12 +52,10 @@ def predictions_table(
 ) -> DataFrame:
     """prediction_results: position, predicted magnitude, year and overall RMSE.
 
-    The scored feed is stored once, so the RMSE stamped on every row is
-    computed over exactly the rows returned.
+    Scoring is cheap and repeatable, so the feed is scored once for the RMSE
+    and again for the rows that carry it, and nothing is stored in between.
     """
-    scored = materialise(
-        score(model, feed).select("latitude", "longitude", "prediction", LABEL), "scored_feed"
-    )
+    scored = score(model, feed)
     error = rmse(scored)
     shaped = scored.select(
         F.col("latitude").alias("Latitude"),
@@ -258,6 +258,64 @@ def yearly_backtest(
     )
 
 
+def id_folds(rows: DataFrame, folds: int, seed: int) -> DataFrame:
+    """Adds ``fold``: distinct ids, in the order of a hash, fall into ``folds`` like parts."""
+    order = F.shiftright(F.xxhash64("id", F.lit(seed)), 12)  # quantiles are exact up to 53 bits
+    ids = rows.select(order.alias("h")).distinct()
+    shares = [k / folds for k in range(1, folds)]
+    n, cuts = ids.agg(F.count(F.lit(1)), F.percentile_approx("h", shares, 100_000)).first()
+    if n < folds:
+        raise ValueError(f"cross-validation in {folds} folds needs at least {folds} distinct ids, not {n}")
+    return rows.withColumn("fold", sum((order > cut).cast("int") for cut in cuts))
+
+
+def tune_magnitude_model(
+    spark: SparkSession,
+    data_dir: str,
+    model_path: str | None = None,
+    trees: Sequence[int] = (20, 50),
+    depths: Sequence[int] = (5, 10),
+    folds: int = 3,
+    seed: int = DEFAULT_SEED,
+    parallelism: int = 4,
+) -> DataFrame:
+    """Choose the forest's size by cross-validation and store the best model.
+
+    One row per candidate with its error over all training rows, each predicted
+    by a forest that never saw its id.  The best candidate, trained on all
+    rows, replaces the model at ``model_path``; ``PipelineModel.load`` reads it.
+    """
+    columns = [*FEATURES, LABEL]
+    clean = clean_history_frame(spark, data_dir).select(*columns, "id")
+    for c in columns:
+        clean = clean.where(is_finite(c))
+    rows = materialise(id_folds(clean, folds, seed).select(*columns, "fold"), "folds")
+
+    def fold_error(task: tuple[int, int, int]) -> tuple[int, int, int, float]:
+        n_trees, depth, fold = task
+        params = {"numTrees": n_trees, "maxDepth": depth}
+        model = train_forest(rows.where(F.col("fold") != fold), seed=seed, params=params)
+        error = F.sum(F.pow(F.col("prediction") - F.col(LABEL), 2))
+        n, total = score(model, rows.where(F.col("fold") == fold)).agg(F.count(F.lit(1)), error).first()
+        return n_trees, depth, n, total or 0.0
+
+    tasks = [(t, d, k) for t in trees for d in depths for k in range(folds)]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        errors = list(pool.map(fold_error, tasks))
+    results = []
+    for t, d in dict.fromkeys((t, d) for t, d, _ in tasks):
+        own = [e for e in errors if e[:2] == (t, d)]
+        n = sum(e[2] for e in own)
+        results.append((math.sqrt(sum(e[3] for e in own) / n), t, d, n))
+    best = min(results)
+    model = train_forest(rows, seed=seed, params={"numTrees": best[1], "maxDepth": best[2]})
+    model.write().overwrite().save(model_path or fresh_dir(spark, "magnitude-model"))
+    return spark.createDataFrame(
+        [(t, d, n, error, (error, t, d, n) == best) for error, t, d, n in results],
+        "trees int, depth int, rows bigint, rmse double, best boolean",
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL for the exact parts (DuckDB).
 

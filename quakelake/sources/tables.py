@@ -8,9 +8,11 @@ before any data is scanned.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 CATALOG = "quake_catalog"
@@ -44,14 +46,30 @@ def read_table(
     return require_columns(df, required, name)
 
 
-def csv_scan(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, required: Iterable[str] = (), escape: str = '"') -> DataFrame:
     """Read a header CSV export with every column as nullable text.
 
     No schema inference: the jobs type the text themselves, so a malformed
-    value never fails the read and the file is scanned only once.
+    value never fails the read and the file is scanned only once.  Quotes
+    inside quoted fields follow ``escape``.  An empty field is NULL, quoted or
+    not; other text stays as it is, white space at its ends included.
     """
-    df = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    return require_columns(df, required, path)
+    df = spark.read.options(header=True, inferSchema=False, escape=escape).csv(path)
+    require_columns(df, required, path)
+    return df.select([F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in df.columns])
+
+
+@dataclass(frozen=True)
+class Sink:
+    """Where and how one table is stored.
+
+    ``target`` is a path, or None for a connector that takes its target, such
+    as a database and a collection, from ``options``.
+    """
+
+    target: str | None
+    fmt: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
 
 
 def table_overwrite(
@@ -85,7 +103,7 @@ def table_scan(
 
 
 def publish(
-    df: DataFrame, target: str, fmt: str = "parquet", options: dict | None = None
+    df: DataFrame, target: str | None, fmt: str = "parquet", options: dict | None = None
 ) -> DataFrame:
     """Replace the table at ``target`` with ``df`` and return it read back.
 
