@@ -64,25 +64,28 @@ def drop_common_lines(
         .groupBy("line")
         .agg(F.count("*").alias("n"))
         .where(F.col("n") >= min_docs)
-        .select("line", F.lit(True).alias("common"))
+        .select("line")
     )
-    # One flag per line, in line order; repeated rows repeat the same flags.
-    flags = (
+    # Positions of the lines that go; repeated rows name the same ones again.
+    dropped = (
         keys.select("key", F.posexplode("lines").alias("pos", "line"))
-        .join(common, "line", "left")
+        .where("line IS NOT NULL")
+        .join(common, "line")
         .groupBy("key")
-        .agg(F.array_sort(F.collect_set(F.struct("pos", F.col("common").isNotNull().alias("drop")))).alias("flags"))
+        .agg(F.collect_set("pos").alias("dropped"))
     )
     lines = _lines(F.col("row")[text_col])
-    kept = F.filter(lines, lambda _, i: ~F.col("flags")[i]["drop"])
+    places = F.sequence(F.lit(0), F.size("lines") - 1)
+    stay = F.array_except(places, F.coalesce("dropped", F.array().cast("array<int>")))
     return (
-        rows.join(flags, "key")
-        .select("row", F.size(lines).alias("n_lines"), kept.alias("lines"))
+        rows.join(dropped, "key", "left")
+        .select("row", lines.alias("lines"), "dropped")
+        .select("row", "lines", stay.alias("stay"))
         .select(
             "row",
-            F.col("n_lines").cast("long").alias("n_lines"),
-            (F.col("n_lines") - F.size("lines")).cast("long").alias("n_dropped"),
-            F.array_join("lines", "\n").alias("kept"),
+            F.size("lines").cast("long").alias("n_lines"),
+            (F.size("lines") - F.size("stay")).cast("long").alias("n_dropped"),
+            F.array_join(F.transform("stay", lambda i: F.col("lines")[i]), "\n").alias("kept"),
         )
     )
 
