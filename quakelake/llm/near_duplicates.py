@@ -21,7 +21,7 @@ from quakelake.llm.rows import map_texts, read_table, row_key, texts
 from quakelake.sources.workspace import materialise
 
 SHINGLE = 5
-SIGNED = "row long, doc_id long, key struct<a: bigint, b: bigint>, content binary, shingles binary, bands array<bigint>"
+SIGNED = "row long, doc_id long, key struct<a: bigint, b: bigint>, content binary, size long, shingles binary, bands array<bigint>"
 
 
 def choose_bands(similarity: float, recall: float, hashes: int) -> tuple[int, int]:
@@ -92,10 +92,11 @@ def signed(docs: DataFrame, bands: int, rows: int) -> DataFrame:
                 [
                     *batch.select(["row", "doc_id", "key"]).columns,
                     pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
+                    pa.array(list(map(len, sets)), pa.int64()),
                     pa.array([s.tobytes() for s in sets], pa.binary()),
                     pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * bands, pa.array(flat, pa.int64())),
                 ],
-                names=["row", "doc_id", "key", "content", "shingles", "bands"],
+                names=["row", "doc_id", "key", "content", "size", "shingles", "bands"],
             )
 
         return apply
@@ -143,7 +144,12 @@ def linked(table: pa.Table, similarity: float) -> pa.Table:
 
 
 def near_duplicate_classes(
-    docs: DataFrame, similarity: float = 0.8, recall: float = 0.999, hashes: int = 128, part_rows: int = 512
+    docs: DataFrame,
+    similarity: float = 0.8,
+    recall: float = 0.999,
+    hashes: int = 128,
+    part_rows: int = 512,
+    part_shingles: int = 4_000_000,
 ) -> DataFrame:
     """The class of every row of ``docs``: ``doc_id``, ``key``, ``class_id``, ``links``, ``keep``.
 
@@ -154,8 +160,9 @@ def near_duplicate_classes(
     each class.  A NULL text or one without words is linked to nothing and is
     its own class.  Repeated rows are copies; all of them carry ``keep``.
 
-    Buckets of more than ``part_rows`` different sets are compared part by
-    part, each pair of parts in a group of its own.
+    Buckets of more than ``part_rows`` different sets, or of more than
+    ``part_shingles`` shingles in all, are compared part by part, each pair of
+    parts in a group of its own.
     """
     bands, rows = choose_bands(similarity, recall, hashes)
     keyed = docs.select(
@@ -169,17 +176,18 @@ def near_duplicate_classes(
     copies = materialise(copies, "copies")
 
     # Buckets with two sets or more; of those with the same members, the first band's.
-    heads = sets.where("content IS NOT NULL").select("row", "bands").join(copies.select(F.col("node").alias("row"), "copies"), "row")
-    spread = heads.select("row", F.posexplode("bands").alias("band", "hash"))
+    heads = sets.where("content IS NOT NULL").select("row", "size", "bands").join(copies.select(F.col("node").alias("row"), "copies"), "row")
+    spread = heads.select("row", "size", F.posexplode("bands").alias("band", "hash"))
+    parts = F.least("n", F.ceil(F.greatest(F.col("n") / part_rows, F.col("size") / part_shingles)))
     buckets = (
         spread.groupBy("band", "hash")
-        .agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("row")).alias("members"), F.min("row").alias("low"), F.max("row").alias("high"))
+        .agg(F.count("*").alias("n"), F.sum("size").alias("size"), F.bit_xor(F.xxhash64("row")).alias("members"), F.min("row").alias("low"), F.max("row").alias("high"))
         .where("n > 1")
-        .groupBy("n", "members", "low", "high")
+        .groupBy("n", "size", "members", "low", "high")
         .agg(F.min(F.struct("band", "hash")).alias("bucket"))
-        .select("bucket.band", "bucket.hash", F.ceil(F.col("n") / part_rows).alias("parts"))
+        .select("bucket.band", "bucket.hash", parts.alias("parts"))
     )
-    met = materialise(spread.join(buckets, ["band", "hash"]), "buckets")
+    met = materialise(spread.drop("size").join(buckets, ["band", "hash"]), "buckets")
     needed = met.select("row").distinct().join(copies.select(F.col("node").alias("row"), "copies"), "row")
     held = sets.select("row", "shingles", "bands").join(needed, "row")
     part = F.pmod(F.xxhash64("row", F.lit(3)), F.col("parts"))

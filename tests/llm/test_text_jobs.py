@@ -164,8 +164,8 @@ def test_near_duplicates_equal_brute_force(docs):
             more = {c for b in more for c in near[b]} - group
             group |= more
         want.append((i, min((ROWS[b][0] for b in group if ROWS[b][0] is not None), default=None), len(near[a])))
-    for parts in (512, 4):  # whole buckets, and buckets compared part by part
-        same(near_duplicates.near_duplicate_classes(docs, part_rows=parts).select("doc_id", "class_id", "links"), want)
+    for limits in ({}, {"part_rows": 4}, {"part_shingles": 900}):  # whole buckets, and buckets compared part by part
+        same(near_duplicates.near_duplicate_classes(docs, **limits).select("doc_id", "class_id", "links"), want)
     kept = near_duplicates.drop_near_duplicates(docs)
     assert kept.columns == docs.columns and kept.where("doc_id BETWEEN 100 AND 111").count() == 1
 
