@@ -38,13 +38,18 @@ def map_texts(
     docs: DataFrame,
     schema: str,
     rows_of: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]],
+    at_once: int = 500,
 ) -> DataFrame:
-    """Apply a function to Arrow batches of ``docs``, set up once per task."""
+    """Apply a function to Arrow batches of ``docs``, set up once per task.
+
+    It gets ``at_once`` rows at a time, which bounds what it holds in memory.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = rows_of()
         for batch in batches:
-            yield apply(batch)
+            for start in range(0, batch.num_rows, at_once):
+                yield apply(batch.slice(start, at_once))
 
     return docs.mapInArrow(run, schema)
 
