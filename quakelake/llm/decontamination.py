@@ -17,11 +17,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quakelake.llm.rows import map_texts, read_table, row_key, texts
 
 WORD = re.compile(r"\w+")
-PAIRS = "item_id long, score double, question_overlap double, answer_overlap double"
+PAIRS = StructType().add("item_id", "long").add("score", "double").add("question_overlap", "double").add("answer_overlap", "double")
 
 
 def words_of(text: str) -> list[str]:
@@ -149,8 +150,6 @@ def find_items(
 
 
 def _matched(docs: DataFrame, index, threshold: float, overlap: float) -> DataFrame:
-    kind = docs.schema
-
     def start():
         def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
             rows, pairs = [], []
@@ -163,23 +162,20 @@ def _matched(docs: DataFrame, index, threshold: float, overlap: float) -> DataFr
             kinds = [pa.int64(), *[pa.float64()] * 3]
             return pa.RecordBatch.from_arrays(
                 [*kept.columns, *map(pa.array, columns, kinds)],
-                names=["doc_id", "key", *[x.split()[0] for x in PAIRS.split(", ")]],
+                names=["doc_id", "key", *PAIRS.names],
             )
 
         return apply
 
-    return map_texts(
-        docs.select("doc_id", "key", "text"),
-        f"doc_id {kind['doc_id'].dataType.simpleString()}, key {kind['key'].dataType.simpleString()}, {PAIRS}",
-        start,
-    )
+    schema = StructType([docs.schema["doc_id"], docs.schema["key"], *PAIRS])
+    return map_texts(docs.select("doc_id", "key", "text"), schema, start)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, with all their columns."""
     key = row_key(docs["doc_id"], docs["text"])
     hit = find_items(docs.select("doc_id", "text", key.alias("key")), benchmark).select(F.col("key").alias("hit")).distinct()
-    rows = docs.select(F.struct(*docs.columns).alias("row"), key.alias("key"))
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
     return rows.join(hit, F.col("key") == F.col("hit"), "left_anti").select("row.*")
 
 

@@ -44,7 +44,7 @@ def drop_common_lines(
     stays with an empty text.  An empty table gives an empty table.
     """
     rows = docs.select(
-        F.struct(*docs.columns).alias("row"), row_key(docs[id_col], docs[text_col]).alias("key")
+        F.struct("*").alias("row"), row_key(docs[id_col], docs[text_col]).alias("key")
     )
 
     def hashed(line: Column) -> Column:

@@ -217,7 +217,7 @@ def near_duplicate_classes(
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One row of each class of near duplicates, with all columns of ``docs``."""
     kept = near_duplicate_classes(docs).where("keep").select(F.col("key").alias("head")).distinct()
-    rows = docs.select(F.struct(*docs.columns).alias("row"), row_key(docs["doc_id"], docs["text"]).alias("key"))
+    rows = docs.select(F.struct("*").alias("row"), row_key(docs["doc_id"], docs["text"]).alias("key"))
     return rows.join(kept, F.col("key") == F.col("head")).dropDuplicates(["key"]).select("row.*")
 
 

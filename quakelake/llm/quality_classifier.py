@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from quakelake.llm.rows import map_texts, read_table, texts
 
@@ -95,7 +96,7 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, per_bin: int = 150, steps:
     edges = np.quantile(both, np.linspace(0, 1, bins + 1)[:-1], axis=0).T
     start = Model(edges, np.zeros(edges.size), 0.0)
     p, u = start.inputs(positive), start.inputs(unlabelled)
-    decay = 5e-4
+    decay = max(5e-4, 1.5 / len(positive))  # few examples say little about a weight
 
     def told_apart(w, b):
         dp, du = _sigmoid(p @ w + b) - 1, _sigmoid(u @ w + b)
@@ -136,12 +137,9 @@ def feature_rows(docs: DataFrame) -> DataFrame:
 
         return apply
 
-    kind = docs.schema
-    return map_texts(
-        docs.select("doc_id", "key", "text"),
-        f"doc_id {kind['doc_id'].dataType.simpleString()}, key {kind['key'].dataType.simpleString()}, features array<double>",
-        start,
-    )
+    # A schema and not its text, as columns of ``key`` can have any name.
+    schema = StructType([docs.schema["doc_id"], docs.schema["key"], StructField("features", ArrayType(DoubleType()))])
+    return map_texts(docs.select("doc_id", "key", "text"), schema, start)
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = 10_000) -> Model | None:
@@ -185,7 +183,7 @@ def score(docs: DataFrame, model: Model | None) -> DataFrame:
 def keep_good(spark: SparkSession, docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """The rows of ``docs`` that score at least ``threshold``, with all their columns."""
     model = train(docs, labels)
-    rows = docs.select(F.struct(*docs.columns).alias("key"), "doc_id", "text")
+    rows = docs.select(F.struct("*").alias("key"), "doc_id", "text")
     return score(rows, model).where(F.col("score") >= threshold).select("key.*")
 
 

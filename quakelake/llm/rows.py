@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: The white space that separates words and surrounds lines.
 ASCII_SPACE = " \t\n\x0b\x0c\r"
@@ -36,7 +37,7 @@ def row_key(doc_id: Column, text: Column) -> Column:
 
 def map_texts(
     docs: DataFrame,
-    schema: str,
+    schema: str | StructType,
     rows_of: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]],
     at_once: int = 500,
 ) -> DataFrame:
