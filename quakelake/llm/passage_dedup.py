@@ -1,11 +1,11 @@
 """Find passages that documents repeat from earlier ones, word for word or with small changes.
 
-Documents share seeds: runs of six words, thinned out by minimisers.  Every
+Documents share seeds: runs of five words, thinned out by minimisers.  Every
 seed is matched with its first place in the corpus only, so a passage in many
 documents costs each of them one set of matches.  Matches in the same order on
 both sides are chained, with a cost for gaps, through a Fenwick tree; chained
-passages are then aligned word by word, which settles their ends and how much
-of them is equal.
+passages are then aligned word by word, past changed words at both ends, and
+the longest stretches with enough equal words are kept.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from quakelake.llm.near_duplicates import Words
 from quakelake.llm.rows import map_texts, read_table, row_key, texts
 from quakelake.sources.workspace import materialise
 
-SEED, WINDOW = 6, 12
+SEED, WINDOW = 5, 5
 #: Words have places on one line through the corpus.  A document starts at a
 #: multiple of UNIT and takes as many units as it needs; a task has its own part.
 UNIT, PART = 1 << 17, 1 << 43
@@ -38,7 +38,7 @@ def word_codes(text: str, words: Words) -> np.ndarray:
 
 
 def seeds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and place of the smallest of every 12 neighbouring runs of six words."""
+    """Hash and place of the smallest of every five neighbouring runs of five words."""
     n = len(codes) - SEED + 1
     if n < 1:
         return np.empty(0, np.int64), np.empty(0, np.int64)
@@ -60,7 +60,7 @@ def seeds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def chain(at: list[int], source: list[int], cost: float = 0.1, max_gap: int = 40) -> list[list[int]]:
     """Split matches, sorted by ``at``, into chains that rise on both sides.
 
-    A match earns its six words and pays ``cost`` for each word skipped on
+    A match earns its five words and pays ``cost`` for each word skipped on
     either side.  The cost is a sum over both ends of a gap, so the best
     predecessor is a maximum over all smaller source places, which a Fenwick
     tree keeps.  Chains are cut at gaps over ``max_gap`` words.
@@ -96,11 +96,23 @@ def chain(at: list[int], source: list[int], cost: float = 0.1, max_gap: int = 40
     return chains
 
 
-def align(a: np.ndarray, b: np.ndarray, anchors: list[tuple[int, int]]) -> tuple[int, int, int, int, int]:
-    """Ends of a passage in ``a`` and in ``b`` and its equal words, given chained matches.
+def outward(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
+    """Equal blocks of two texts from their start on, to the last end at which most words are equal."""
+    x, y = a[:MARGIN].tolist(), b[:MARGIN].tolist()
+    blocks = [(m.a, m.b, m.size) for m in SequenceMatcher(None, x, y, autojunk=False).get_matching_blocks() if m.size]
+    equal, kept = 0, 0
+    for n, (i, j, size) in enumerate(blocks, 1):
+        equal += size
+        if 2 * equal > max(i, j) + size:
+            kept = n
+    return blocks[:kept]
+
+
+def align(a: np.ndarray, b: np.ndarray, anchors: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
+    """Equal blocks, as places in ``a`` and ``b`` and words, around chained matches.
 
     Equal words run on from each match; what lies between two runs is compared
-    on its own.
+    on its own.  Both ends run on past changed words.
     """
 
     def run(x: np.ndarray, y: np.ndarray) -> int:
@@ -110,16 +122,46 @@ def align(a: np.ndarray, b: np.ndarray, anchors: list[tuple[int, int]]) -> tuple
 
     i, j = anchors[0]
     back = run(a[:i][::-1], b[:j][::-1])
-    begin, source_begin, equal = i - back, j - back, back
+    begin, source_begin = i - back, j - back
+    blocks = [(begin - x - n, source_begin - y - n, n) for x, y, n in outward(a[:begin][::-1], b[:source_begin][::-1])][::-1]
+    blocks += [(begin, source_begin, back)] if back else []
     for x, y in anchors:
         if x < i or y < j:
             continue
-        if x > i or y > j:
+        if x > i and y > j:
             gap = SequenceMatcher(None, a[i:x].tolist(), b[j:y].tolist(), autojunk=False)
-            equal += sum(block.size for block in gap.get_matching_blocks())
+            blocks += [(i + m.a, j + m.b, m.size) for m in gap.get_matching_blocks() if m.size]
         length = run(a[x:], b[y:])
-        equal, i, j = equal + length, x + length, y + length
-    return begin, i, source_begin, j, equal
+        blocks.append((x, y, length))
+        i, j = x + length, y + length
+    return blocks + [(i + x, j + y, n) for x, y, n in outward(a[i:], b[j:])]
+
+
+def passages(blocks: list[tuple[int, int, int]], min_words: int, equal_share: float) -> list[tuple[int, int, int, int, float]]:
+    """The longest stretch of blocks with enough equal words, then those beside it.
+
+    Gives ends in both texts and the equal share of each.
+    """
+    found, left = [], [np.array(blocks).reshape(-1, 3)]
+    while left:
+        part = left.pop()
+        if not len(part):
+            continue
+        (x, y, size), best = part.T, None
+        ends, source_ends, equal = x + size, y + size, np.cumsum(size)
+        for s in range(len(part)):
+            if ends[-1] - x[s] < (best[0] + 1 if best else min_words):
+                break
+            share = (equal[s:] - equal[s] + size[s]) / np.maximum(ends[s:] - x[s], source_ends[s:] - y[s])
+            enough = np.flatnonzero(share >= equal_share)
+            if len(enough) and ends[s + enough[-1]] - x[s] >= (best[0] + 1 if best else min_words):
+                e = s + int(enough[-1])
+                best = int(ends[e] - x[s]), s, e, float(share[e - s])
+        if best:
+            _, s, e, share = best
+            found.append((int(x[s]), int(ends[e]), int(y[s]), int(source_ends[e]), share))
+            left += [part[:s], part[e + 1 :]]
+    return found
 
 
 def mark_seeds(docs: DataFrame) -> DataFrame:
@@ -215,10 +257,8 @@ def aligned(pairs: DataFrame, min_words: int, equal_share: float) -> DataFrame:
                 a, b = (np.frombuffer(r[side]["words"], "<u4") for side in ("here", "there"))
                 base = r["here"]["from"], r["there"]["from"]
                 anchors = [(x - base[0], y - base[1]) for x, y in zip(r["anchors"][::2], r["anchors"][1::2], strict=True)]
-                begin, end, low, high, equal = align(a, b, anchors)
-                share = equal / max(end - begin, high - low)
-                if end - begin >= min_words and share >= equal_share:
-                    shift = base[0] - r["here_start"], base[1] - r["there_start"]
+                shift = base[0] - r["here_start"], base[1] - r["there_start"]
+                for begin, end, low, high, share in passages(align(a, b, anchors), min_words, equal_share):
                     rows.append((r["here"]["doc_id"], begin + shift[0], end + shift[0], r["there"]["doc_id"], low + shift[1], high + shift[1], share))
             columns = list(zip(*rows, strict=True)) or [()] * 7
             kinds = [*[pa.int64()] * 6, pa.float64()]
@@ -255,7 +295,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, equal_share: float =
         .agg(F.collect_list(F.struct("place", "first")).alias("matches"))
     )
     chains = materialise(
-        chained(matches, min_words // 3).withColumn("chain", F.monotonically_increasing_id()), "chains"
+        chained(matches, min_words // 5).withColumn("chain", F.monotonically_increasing_id()), "chains"
     )
 
     units = marked.select(

@@ -192,6 +192,21 @@ def test_repeated_passages_are_found_with_small_changes(spark, docs):
     assert found[0]["end"] - found[0]["begin"] == 70 and found[0]["equal_share"] == pytest.approx(69 / 70)
 
 
+def test_short_passages_are_found_with_many_changed_words(spark):
+    rng = random.Random(4)
+    word = lambda: f"w{rng.randrange(10**9)}"
+    rows = []
+    for i in range(90):  # made-up passages of 60 words, of which 3, 6 or 9 are changed in the second text
+        passage = [word() for _ in range(60)]
+        changed = list(passage)
+        for k in rng.sample(range(60), 3 * (i % 3 + 1)):
+            changed[k] = word()
+        rows += [(2 * i + j, " ".join([word() for _ in range(40)] + p + [word() for _ in range(40)])) for j, p in enumerate((passage, changed))]
+    found = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r["doc_id"] // 2 == r["source_doc_id"] // 2 and r["equal_share"] >= 0.8 for r in found)
+    assert len({r["doc_id"] // 2 for r in found}) >= 88
+
+
 def test_quality_model_tells_held_out_texts_apart(spark):
     rng = random.Random(1)
     # made-up texts: good ones are sentences, bad ones are full of symbols
