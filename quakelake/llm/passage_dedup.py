@@ -2,7 +2,10 @@
 
 Documents share seeds: runs of five words, thinned out by minimisers.  Every
 seed is matched with its first place in the corpus only, so a passage in many
-documents costs each of them one set of matches.  Matches in the same order on
+documents costs each of them one set of matches.  Where the first places of
+neighbouring seeds lie apart, no earlier text need hold the whole passage, so
+all runs of full passage length are matched there too, each with its own first
+place.  Matches in the same order on
 both sides are chained, with a cost for gaps, through a Fenwick tree; chained
 passages are then aligned word by word, past changed words at both ends, and
 the longest stretches with enough equal words are kept.
@@ -192,14 +195,139 @@ def mark_seeds(docs: DataFrame) -> DataFrame:
     return map_texts(docs, "doc_id long, key struct<a: bigint, b: bigint>, start long, n_words long, hashes array<bigint>, places array<bigint>", start)
 
 
-def chained(matches: DataFrame, min_span: int) -> DataFrame:
+def unsettled(places: np.ndarray, first: np.ndarray, n_words: int, length: int) -> np.ndarray:
+    """Which runs of ``length`` words of a text may repeat one that its seeds don't lead to.
+
+    ``places`` are those of all seeds that occur more than once.  A run with
+    another seed is new.  One amid seeds whose first places follow each other as
+    they do here is held whole by the text that has these places.
+    """
+    n = n_words - length + 1
+    if n < 1:
+        return np.zeros(0, bool)
+
+    def starts(apart: np.ndarray, reach: int) -> np.ndarray:
+        """Run starts within stretches of seeds, which end where ``apart`` says and reach further."""
+        cuts = np.flatnonzero(apart) + 1
+        low = np.maximum(places[np.r_[0, cuts]] - reach, 0)
+        high = np.minimum(places[np.r_[cuts, len(places)] - 1] + SEED + reach, n_words) - length + 1
+        fits = high > low
+        edges = np.zeros(n + 1, np.int64)
+        np.add.at(edges, low[fits], 1)
+        np.add.at(edges, high[fits], -1)
+        return np.cumsum(edges[:n]) > 0
+
+    steps = np.diff(places)
+    return starts(steps > 2 * WINDOW, 2 * WINDOW) & ~starts((steps > SEED) | (np.diff(first) != steps), 0)
+
+
+def run_hashes(codes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every run of ``length`` words, built from runs of doubling length."""
+
+    def joined(by: int, step: int) -> np.ndarray:
+        mixed = hashes[: len(hashes) - by] * POWERS[0] + (hashes[by:] ^ np.uint64(step)) * POWERS[1]
+        return (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0x94D049BB133111EB)
+
+    hashes, size = codes, 1
+    while 2 * size <= length:
+        hashes, size = joined(size, size), 2 * size
+    return (joined(length - size, length) if size < length else hashes).view(np.int64)
+
+
+def spread(hashes: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """Which runs to keep so that runs repeated within their own length still cover all their words."""
+    order = np.lexsort((at, hashes))
+    close = (hashes[order][1:] == hashes[order][:-1]) & (np.diff(at[order]) < length)
+    kept = np.ones(len(at), bool)
+    last = 0
+    for i in np.flatnonzero(close) + 1:
+        if not close[i - 2] or i == 1:
+            last = at[order[i - 1]]
+        if at[order[i]] - last >= length or i == len(close) or not close[i]:
+            last = at[order[i]]
+        else:
+            kept[order[i]] = False
+    return kept
+
+
+def whole_runs(matches: DataFrame, marked: DataFrame, keyed: DataFrame, length: int) -> DataFrame:
+    """Runs of ``length`` words with their first places, where seeds alone don't settle them."""
+
+    def find():
+        def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
+            starts, spans = [], []
+            for start, n_words, found in zip(batch["start"].to_pylist(), batch["n_words"].to_pylist(), batch["matches"], strict=True):
+                place, first = (np.array(found.values.field(c)) for c in ("place", "first"))
+                order = np.argsort(place)
+                open_runs = unsettled(place[order] - start, first[order], n_words, length)
+                if open_runs.any():
+                    starts.append(start)
+                    spans.append(np.flatnonzero(np.diff(np.r_[False, open_runs, False])).tolist())
+            return pa.RecordBatch.from_arrays(
+                [pa.array(starts, pa.int64()), pa.array(spans, pa.list_(pa.int64()))], names=["start", "spans"]
+            )
+
+        return apply
+
+    def hashed():
+        words = Words()
+
+        def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
+            starts, hashes, places = ([np.empty(0, np.int64)] for _ in range(3))
+            for start, spans, text in zip(batch["start"].to_pylist(), batch["spans"].to_pylist(), texts(batch["text"]), strict=True):
+                at = np.concatenate([np.arange(*x) for x in zip(spans[::2], spans[1::2], strict=True)])
+                found = run_hashes(word_codes(text, words), length)[at]
+                kept = spread(found, at, length)
+                hashes.append(found[kept])
+                places.append(at[kept] + start)
+                starts.append(np.full(len(places[-1]), start))
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (starts, hashes, places)], names=["start", "hash", "place"])
+
+        return apply
+
+    spans = map_texts(matches, "start long, spans array<bigint>", find).join(marked.select("start", "key"), "start")
+    # Equal rows share a key; each text is taken once for each of them.
+    asked = spans.join(keyed.select("key", "text").dropDuplicates(["key"]), "key").select("start", "spans", "text")
+    return materialise(map_texts(asked, "start long, hash long, place long", hashed), "runs")
+
+
+def first_places(found: DataFrame) -> DataFrame:
+    """Each place of a ``hash`` that occurs more than once, with the hash's first place."""
+    first = found.groupBy("hash").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return found.join(first, "hash")
+
+
+def run_anchors(place: np.ndarray, first: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Seed-sized matches that stand for matched runs of ``length`` words, close enough to be chained."""
+    order = np.lexsort((place, place - first))
+    place, first = place[order], first[order]
+    cuts = np.flatnonzero((np.diff(place) != 1) | (np.diff(first) != 1)) + 1
+    at, shift = [], []
+    for low, high in zip(np.r_[0, cuts], np.r_[cuts, len(place)] - 1, strict=True):
+        end = place[high] + length - SEED
+        at.append(np.r_[np.arange(place[low], end, 4 * SEED), end])
+        shift.append(np.full(len(at[-1]), first[low] - place[low]))
+    at = np.concatenate(at)
+    return at, at + np.concatenate(shift)
+
+
+def chained(matches: DataFrame, min_words: int) -> DataFrame:
     """Chains of the matches of each document, in places on the line."""
+    min_span = min_words // 5
 
     def start():
         def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
             rows = []
-            for doc, found in zip(batch["start"].to_pylist(), batch["matches"], strict=True):
+            for doc, n_words, found, runs in zip(batch["start"].to_pylist(), batch["n_words"].to_pylist(), batch["matches"], batch["runs"], strict=True):
                 place, first = (np.array(found.values.field(c)) for c in ("place", "first"))
+                if runs.is_valid:
+                    run_place, run_first = (np.array(runs.values.field(c)) for c in ("place", "first"))
+                    more = run_anchors(run_place, run_first, min_words)
+                    place, first = np.r_[place, more[0]], np.r_[first, more[1]]
+                other = (first < doc) | (first > doc + n_words)
+                if not other.any():
+                    continue
+                place, first = place[other], first[other]
                 order = np.lexsort((-first, place, first // UNIT))
                 place, first = place[order], first[order]
                 cuts = np.flatnonzero(np.diff(first // UNIT)) + 1
@@ -287,15 +415,14 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, equal_share: float =
     found = marked.select("start", "n_words", F.explode(F.arrays_zip("hashes", "places")).alias("seed")).select(
         "start", "n_words", F.col("seed.hashes").alias("hash"), F.col("seed.places").alias("place")
     )
-    first = found.groupBy("hash").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    matches = (
-        found.join(first, "hash")
-        .where("first < start OR first > start + n_words")
-        .groupBy("start")
-        .agg(F.collect_list(F.struct("place", "first")).alias("matches"))
-    )
+    both = F.collect_list(F.struct("place", "first"))
+    matches = materialise(first_places(found).groupBy("start", "n_words").agg(both.alias("matches")), "matches")
+    runs = first_places(whole_runs(matches, marked, keyed, min_words))
     chains = materialise(
-        chained(matches, min_words // 5).withColumn("chain", F.monotonically_increasing_id()), "chains"
+        chained(matches.join(runs.groupBy("start").agg(both.alias("runs")), "start", "left"), min_words).withColumn(
+            "chain", F.monotonically_increasing_id()
+        ),
+        "chains",
     )
 
     units = marked.select(

@@ -207,6 +207,14 @@ def test_short_passages_are_found_with_many_changed_words(spark):
     assert len({r["doc_id"] // 2 for r in found}) >= 88
 
 
+def test_passages_are_found_behind_earlier_fragments(spark):
+    words = [f"w{i}" for i in range(60)]
+    texts = [words[:36], words[24:], ["one", *words], ["two", "three", *words]]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    found = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert [(r["doc_id"], r["begin"], r["end"], r["source_doc_id"], r["source_begin"]) for r in found] == [(3, 2, 62, 2, 1)]
+
+
 def test_quality_model_tells_held_out_texts_apart(spark):
     rng = random.Random(1)
     # made-up texts: good ones are sentences, bad ones are full of symbols
