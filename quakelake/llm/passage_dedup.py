@@ -55,7 +55,9 @@ def seeds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     chosen = np.zeros(n, bool)
     for i in range(width):
         chosen[i : i + len(low)] |= runs[i : i + len(low)] == low
-    chosen[1:] &= runs[1:] != runs[:-1]  # a word said over and over is one seed
+    same = np.r_[False, runs[1:] == runs[:-1]]  # a word said over and over needs fewer seeds
+    since = np.arange(n) - np.maximum.accumulate(np.where(same, 0, np.arange(n)))
+    chosen &= since % WINDOW == 0
     at = np.flatnonzero(chosen)
     return runs[at].view(np.int64), at
 
@@ -311,6 +313,15 @@ def run_anchors(place: np.ndarray, first: np.ndarray, length: int) -> tuple[np.n
     return at, at + np.concatenate(shift)
 
 
+def echoes(place: np.ndarray, first: np.ndarray, runs: np.ndarray, length: int) -> np.ndarray:
+    """Seeds said again within ``length`` words, where matched runs cover them: they would mislead a chain."""
+    order = np.lexsort((place, first))
+    again = np.zeros(len(place), bool)
+    again[order[1:]] = (np.diff(first[order]) == 0) & (np.diff(place[order]) < length)
+    before = np.searchsorted(runs, place, "right") - 1
+    return again & (before >= 0) & (place - runs[before] < length)
+
+
 def chained(matches: DataFrame, min_words: int) -> DataFrame:
     """Chains of the matches of each document, in places on the line."""
     min_span = min_words // 5
@@ -322,8 +333,9 @@ def chained(matches: DataFrame, min_words: int) -> DataFrame:
                 place, first = (np.array(found.values.field(c)) for c in ("place", "first"))
                 if runs.is_valid:
                     run_place, run_first = (np.array(runs.values.field(c)) for c in ("place", "first"))
+                    kept = ~echoes(place, first, np.sort(run_place), min_words)
                     more = run_anchors(run_place, run_first, min_words)
-                    place, first = np.r_[place, more[0]], np.r_[first, more[1]]
+                    place, first = np.r_[place[kept], more[0]], np.r_[first[kept], more[1]]
                 other = (first < doc) | (first > doc + n_words)
                 if not other.any():
                     continue

@@ -215,6 +215,16 @@ def test_passages_are_found_behind_earlier_fragments(spark):
     assert [(r["doc_id"], r["begin"], r["end"], r["source_doc_id"], r["source_begin"]) for r in found] == [(3, 2, 62, 2, 1)]
 
 
+def test_words_and_phrases_said_over_and_over_are_passages(spark):
+    texts = ["a " + "again " * 80 + "b", "c d " + "again " * 333 + "e", "f " + "tick tack tock " * 30, "g h i " + "tick tack tock " * 70 + "j"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    held = defaultdict(set)
+    for r in passage_dedup.repeated_passages(docs).collect():
+        assert (r["doc_id"], r["source_doc_id"]) in {(1, 0), (3, 2)}
+        held[r["doc_id"]] |= set(range(r["begin"], r["end"]))
+    assert held == {1: set(range(2, 335)), 3: set(range(3, 213))}
+
+
 def test_quality_model_tells_held_out_texts_apart(spark):
     rng = random.Random(1)
     # made-up texts: good ones are sentences, bad ones are full of symbols
