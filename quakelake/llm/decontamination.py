@@ -47,28 +47,30 @@ class BenchmarkIndex:
 
     Items longer than ``span`` words are indexed in pieces of that length, so a
     passage of twice the length, every ``span`` words, holds each piece whole.
+    Pieces only lead to an item; what counts is how much of its whole question
+    and answer the text around the passage repeats.
     """
 
     def __init__(self, items: Sequence[tuple[int, str]], span: int = 64, block: int = 16, k1: float = 1.2, b: float = 0.75):
-        self.span, self.entries = span, []
+        self.span, self.items, self.entries = span, [], []
         for item, text in items:
             question, answer = question_and_answer(text or "")
             whole = question + answer
-            if len(whole) <= span:
-                self.entries += [(item, question, answer)] if whole else []
-            else:
-                self.entries += [(item, whole[i : i + span], []) for i in range(0, len(whole) - span // 2, span)]
-        self.entries.sort(key=lambda e: (len(e[1]) + len(e[2]), e[0]))  # like lengths share a block
+            if whole:
+                pieces = [*range(0, len(whole) - span, span), max(0, len(whole) - span)]
+                self.entries += [(len(self.items), i, whole[i : i + span]) for i in pieces]
+                self.items.append((item, question, answer))
+        self.entries.sort(key=lambda e: (len(e[2]), e[0]))  # like lengths share a block
         n = len(self.entries)
-        found = Counter(w for _, q, a in self.entries for w in {*q, *a})
+        found = Counter(w for *_, piece in self.entries for w in set(piece))
         self.terms = {w: i for i, w in enumerate(found)}
-        mean = sum(len(q) + len(a) for _, q, a in self.entries) / max(1, n)
+        mean = sum(len(piece) for *_, piece in self.entries) / max(1, n)
         self.block, self.n_blocks = block, -(-n // block)
         self.bounds = np.zeros((len(self.terms) + 1, self.n_blocks), np.float32)
         self.postings: dict[tuple[int, int], list[tuple[int, float]]] = defaultdict(list)
-        for i, (_, q, a) in enumerate(self.entries):
-            times = Counter(q + a)
-            norm = k1 * (1 - b + b * (len(q) + len(a)) / mean)
+        for i, (*_, piece) in enumerate(self.entries):
+            times = Counter(piece)
+            norm = k1 * (1 - b + b * len(piece) / mean)
             own = {w: np.log(1 + (n - found[w] + 0.5) / (found[w] + 0.5)) * t * (k1 + 1) / (t + norm) for w, t in times.items()}
             total = sum(own.values())
             for w, score in own.items():
@@ -100,15 +102,27 @@ class BenchmarkIndex:
 
     def matches(self, text: str, threshold: float, overlap: float) -> list[tuple[int, float, float, float]]:
         """Verified items in a text, each once with its best passage."""
-        words, best = words_of(text), {}
+        words, best, overlaps = words_of(text), {}, {}
         for entry, score, start in self.retrieve(words, threshold):
-            item, question, answer = self.entries[entry]
-            passage = shingles(words[start : start + 2 * self.span])
-            asked, answered = (self._repeated(part, passage, words[start : start + 2 * self.span]) for part in (question, answer))
+            number, offset, _ = self.entries[entry]
+            item, question, answer = self.items[number]
+            low, high = self._around(start, offset, len(question) + len(answer))
+            if (number, low) not in overlaps:
+                around = words[low:high]
+                passage = shingles(around)
+                overlaps[number, low] = [self._repeated(part, passage, around) for part in (question, answer)]
+            asked, answered = overlaps[number, low]
             if min(asked, answered) >= overlap and (asked + answered, score) > best.get(item, ((0, 0), None))[0]:
                 best[item] = (asked + answered, score), (item, score, asked, answered)
         return [found for _, (_, found) in sorted(best.items())]
 
+    def _around(self, start: int, offset: int, length: int) -> tuple[int, int]:
+        """Where a text holds an item of ``length`` words whose piece at ``offset`` a passage led to."""
+        if length <= self.span:
+            return start, start + 2 * self.span
+        begin = start - offset // self.span * self.span  # the same for all pieces of an item held in one place
+        return max(0, begin - 2 * self.span), max(0, begin + length + 2 * self.span)
+
     @staticmethod
     def _repeated(part: list[str], passage: set, words: list[str]) -> float:
         """Share of a part's runs of words that the passage repeats; 1 for an empty part."""

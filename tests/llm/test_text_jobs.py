@@ -180,6 +180,15 @@ def test_benchmark_items_are_found_and_clean_texts_left_alone(spark, docs):
     assert decontamination.drop_contaminated(docs, items).columns == docs.columns
 
 
+def test_long_items_need_their_whole_question_and_answer(spark):
+    made_up = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    question, answer, other = made_up("q", 170), made_up("a", 30), made_up("o", 100)
+    texts = [f"{other} {question}? {answer}. {other}", f"{question[: len(question) // 2]} {other}", f"{question}? {other}", f"{other} {answer}. {other}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("key", F.lit(0))
+    items = spark.createDataFrame([(5, f"{question}? {answer}.")], "item_id long, text string")
+    same(decontamination.find_items(docs, items).select("doc_id", "item_id", "question_overlap", "answer_overlap"), [(0, 5, 1.0, 1.0)])
+
+
 def test_repeated_passages_are_found_with_small_changes(spark, docs):
     rng = random.Random(9)
     passage = [f"w{rng.randrange(10**6)}" for _ in range(70)]
