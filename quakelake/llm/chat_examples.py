@@ -66,14 +66,15 @@ def training_examples(conversations: DataFrame) -> DataFrame:
     Columns: ``conv_id``, ``target`` (position of the reply, from 0),
     ``context`` (all turns before it and the opening of its own) and ``reply``
     (the reply and its end mark).  Loss counts on ``reply`` alone.  A
-    conversation without an assistant turn gives no example.  ``context`` is
-    built per row, so a job that doesn't select it never makes the long texts.
+    conversation without an assistant turn gives no example.  ``rest`` has the
+    turns after the last reply of a conversation and is NULL for earlier ones.
     """
     opening = f"{START}assistant\n"
     replies = F.filter(
         F.transform("turns", lambda t, i: F.struct(i.alias("target"), t["role"].alias("role"), t["marked"].alias("marked"))),
         lambda t: t["role"] == "assistant",
     )
+    after = F.slice("turns", F.col("example.target") + 2, F.size("turns"))
     return conversations.select(
         "conv_id", "turns", F.explode(replies).alias("example")
     ).select(
@@ -84,14 +85,17 @@ def training_examples(conversations: DataFrame) -> DataFrame:
             F.lit(opening),
         ).alias("context"),
         F.expr(f"substring(example.marked, {len(opening) + 1})").alias("reply"),
+        F.when(~F.exists(after, lambda t: t["role"] == "assistant"), F.array_join(F.transform(after, lambda t: t["marked"]), "")).alias("rest"),
     )
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Per conversation, digests read back from its formatted text and its examples.
+    """Per conversation, digests read back from its training examples.
 
     ``turns_sha256`` covers role and text of every turn, ``loss_sha256`` all
-    text that is trained on, both with escapes undone.
+    text that is trained on, both with escapes undone.  ``formatted_chars``
+    counts the characters of all examples.  A conversation without an example
+    has its turns read back from its formatted text.
     """
     conversations = format_conversations(turns)
 
@@ -101,27 +105,30 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         text = F.substr(body, F.length(role) + 2)
         return F.concat(_unescape_role(role), F.lit("\n"), unescape(text), F.lit("\n"))
 
-    # The text is cut at its marks again, as a reader of the output does.
-    formatted = F.array_join("turns.marked", "")
-    cut = F.filter(F.split("formatted", r"(?<=<\|im_end\|>\n)", -1), lambda x: x != "")
-    whole = conversations.select("conv_id", formatted.alias("formatted")).select(
-        "conv_id",
-        F.length("formatted").cast("long").alias("formatted_chars"),
-        F.transform(cut, read_back).alias("turns"),
-    )
-    replies = training_examples(conversations).select(
+    text = unescape(F.expr(f"left(reply, length(reply) - {len(END) + 1})"))
+    examples = training_examples(conversations).select(
         F.col("conv_id").alias("id"),
-        F.struct("target", unescape(F.expr(f"left(reply, length(reply) - {len(END) + 1})")).alias("text")).alias("reply"),
+        F.struct("target", text.alias("text")).alias("reply"),
+        (F.length("context") + F.length("reply")).cast("long").alias("chars"),
+        F.when(F.col("rest").isNotNull(), F.concat("context", "reply", "rest")).alias("whole"),
     )
-    loss = replies.groupBy("id").agg(
-        F.array_join(F.sort_array(F.collect_list("reply"))["text"], "").alias("loss")
+    read = examples.groupBy("id").agg(
+        F.array_join(F.sort_array(F.collect_list("reply"))["text"], "").alias("loss"),
+        F.sum("chars").alias("chars"),
+        F.max("whole").alias("whole"),
     )
+    unanswered = F.when(~F.exists("turns", lambda t: t["role"] == "assistant"), F.array_join("turns.marked", ""))
+    formatted = conversations.select("conv_id", unanswered.alias("unanswered")).join(
+        read, F.col("conv_id").eqNullSafe(F.col("id")), "left"
+    )
+    # The text is cut at its marks again, as a reader of the output does.
+    cut = F.filter(F.split(F.coalesce("whole", "unanswered"), r"(?<=<\|im_end\|>\n)", -1), lambda x: x != "")
     loss_text = F.coalesce("loss", F.lit(""))
-    return whole.join(loss, F.col("conv_id").eqNullSafe(F.col("id")), "left").select(
+    return formatted.withColumn("turns", F.transform(cut, read_back)).select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),
         F.sha2(F.array_join("turns", ""), 256).alias("turns_sha256"),
         F.length(loss_text).cast("long").alias("loss_chars"),
         F.sha2(loss_text, 256).alias("loss_sha256"),
-        "formatted_chars",
+        F.coalesce("chars", F.lit(0)).cast("long").alias("formatted_chars"),
     )

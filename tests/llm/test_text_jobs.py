@@ -264,6 +264,12 @@ def test_conversations_can_be_read_back(spark):
         loss = "".join(t for r, t in own if r == "assistant")
         want.append((i, len(own), sha("".join(f"{r}\n{t}\n" for r, t in own).encode()), len(loss), sha(loss.encode())))
     same(chat_examples.conversation_digests(df).drop("formatted_chars"), want)
+    formatted = {r["conv_id"]: r["turns"] for r in chat_examples.format_conversations(df).collect()}
+    chars = [
+        (i, sum(len(t["marked"]) for k, reply in enumerate(own) if reply["role"] == "assistant" for t in own[: k + 1]))
+        for i, own in formatted.items()
+    ]
+    same(chat_examples.conversation_digests(df).select("conv_id", "formatted_chars"), chars)
     examples = chat_examples.training_examples(chat_examples.format_conversations(df)).where("conv_id = 1").orderBy("target").collect()
     assert [e["target"] for e in examples] == [1, 3]
     assert examples[1]["context"].startswith(examples[0]["context"] + examples[0]["reply"])
