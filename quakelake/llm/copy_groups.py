@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quakelake.llm.components import connected_components
-from quakelake.llm.rows import map_texts, read_table, texts
+from quakelake.llm.rows import map_texts, read_table, row_key, texts
 from quakelake.sources.workspace import materialise
 
 SHINGLE = 4
 #: Lower-cases ASCII letters only.
 LOWER = bytes(b + 32 if 0x41 <= b <= 0x5A else b for b in range(256))
-SIGNED = "row long, doc_id long, content binary, size long, shingles binary, signature array<long>"
+SIGNED = "row long, doc_id long, key struct<a: bigint, b: bigint>, content binary, size long, signature array<long>"
 
 
 def least_matches(similarity: float, coordinates: int, recall: float) -> int:
@@ -78,7 +78,7 @@ class Signer:
 
 
 def signed(docs: DataFrame, coordinates: int) -> DataFrame:
-    """Shingles, a digest of them and the signature of each row with ``row``, ``doc_id`` and ``text``."""
+    """A digest of the shingles of each row with ``row``, ``doc_id``, ``key`` and ``text``, their number and signature."""
 
     def start():
         signer = Signer(coordinates)
@@ -88,14 +88,12 @@ def signed(docs: DataFrame, coordinates: int) -> DataFrame:
             signatures = [signer.signature(s) if len(s) else [] for s in sets]
             return pa.RecordBatch.from_arrays(
                 [
-                    batch["row"],
-                    batch["doc_id"],
+                    *batch.select(["row", "doc_id", "key"]).columns,
                     pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
                     pa.array(list(map(len, sets)), pa.int64()),
-                    pa.array([s.tobytes() for s in sets], pa.binary()),
                     pa.array(signatures, pa.list_(pa.int64())),
                 ],
-                names=["row", "doc_id", "content", "size", "shingles", "signature"],
+                names=["row", "doc_id", "key", "content", "size", "signature"],
             )
 
         return apply
@@ -103,6 +101,21 @@ def signed(docs: DataFrame, coordinates: int) -> DataFrame:
     return map_texts(docs, SIGNED, start)
 
 
+def shingle_sets(docs: DataFrame) -> DataFrame:
+    """``row`` and the shingles of its ``text``."""
+
+    def start():
+        signer = Signer(1)
+
+        def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
+            sets = [signer.shingles(t).tobytes() for t in texts(batch["text"])]
+            return pa.RecordBatch.from_arrays([batch["row"], pa.array(sets, pa.binary())], names=["row", "shingles"])
+
+        return apply
+
+    return map_texts(docs.select("row", "text"), "row long, shingles binary", start)
+
+
 def prefixes(texts_signed: DataFrame, matches: int) -> DataFrame:
     """``row``, ``coordinate`` and ``value`` of the index entries that can lead to another text.
 
@@ -158,12 +171,13 @@ def _joined(meeting: DataFrame, held: DataFrame, keys: list[str], matches: int,
 
 
 def connected_texts(
-    heads: DataFrame, percent: int, matches: int, part_rows: int, part_shingles: int
+    docs: DataFrame, heads: DataFrame, percent: int, matches: int, part_rows: int, part_shingles: int
 ) -> DataFrame:
     """``node`` and ``root``, the smallest text it is connected to, for all linked texts but the roots.
 
-    ``heads`` has one row for each different set of shingles: ``row``,
-    ``size``, ``shingles``, ``signature``.  Lists of the index are compared
+    ``heads`` has one row for each different set of shingles: ``row``, ``key``,
+    ``size``, ``signature``.  Only texts that meet another one in the index are
+    read again from ``docs`` (``key``, ``text``).  Lists of the index are compared
     whole, or in random parts where they are long.  Copies of one text find
     each other in the parts of their many lists.  Where a long list still holds
     several groups, all texts outside its largest group are then compared with
@@ -183,7 +197,9 @@ def connected_texts(
     )
     lists = materialise(lists, "index-lists")
     met = posted.drop("size").join(lists, bucket)
-    held = heads.select("row", "shingles", "signature")
+    needed = heads.join(met.select("row").distinct(), "row")
+    read = shingle_sets(docs.join(needed.select("row", "key"), "key")).dropDuplicates(["row"])
+    held = materialise(read.join(needed.select("row", "signature"), "row"), "shingle-sets")
     part = F.pmod(F.xxhash64("row", *bucket), F.col("parts")).alias("part")
     alone = [F.lit(False).alias("against"), F.col("row").alias("known")]
     found = materialise(_joined(met.select("row", *bucket, part, *alone), held, [*bucket, "part"], matches, percent), "found-copies")
@@ -224,13 +240,13 @@ def copy_groups(
     texts or ``part_shingles`` shingles are compared in parts.
     """
     matches = least_matches(percent / 100, coordinates, recall)
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = materialise(signed(numbered, coordinates), "signed-texts")
+    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_key(docs["doc_id"], docs["text"]).alias("key"), "text")
+    sets = materialise(signed(keyed.withColumn("row", F.monotonically_increasing_id()), coordinates), "signed-texts")
     content = F.coalesce("content", F.col("row").cast("string").cast("binary")).alias("content")
     copies = sets.select("row", "doc_id", content).groupBy("content").agg(F.min("row").alias("node"), F.min("doc_id").alias("first"))
     copies = materialise(copies, "same-texts")
-    heads = sets.where("content IS NOT NULL").join(copies.select("node"), F.col("row") == F.col("node")).select("row", "size", "shingles", "signature")
-    roots = connected_texts(heads, percent, matches, part_rows, part_shingles)
+    heads = sets.where("content IS NOT NULL").join(copies.select("node"), F.col("row") == F.col("node")).select("row", "key", "size", "signature")
+    roots = connected_texts(keyed.select("key", "text"), heads, percent, matches, part_rows, part_shingles)
     grouped = copies.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = materialise(grouped.groupBy("root").agg(F.min("first").alias("component_id")), "group-names")
     named = materialise(grouped.join(named, "root").select("content", "component_id"), "text-groups")
