@@ -132,32 +132,51 @@ def prefixes(texts_signed: DataFrame, matches: int) -> DataFrame:
     return shared.select("row", F.explode(prefix).alias("entry")).select("row", "entry.coordinate", "entry.value")
 
 
+def overlaps(sets: list[np.ndarray], width: int = 4096) -> np.ndarray:
+    """How many members each two sets have in common."""
+    _, member, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), list(map(len, sets)))[count[member] > 1]
+    member = (np.cumsum(count > 1) - 1)[member[count[member] > 1]]  # members of one set only are left out
+    order = np.argsort(member, kind="stable")
+    owner, member = owner[order], member[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for low in range(0, int(member[-1]) + 1 if len(member) else 0, width):
+        a, b = np.searchsorted(member, [low, low + width])
+        held = np.zeros((len(sets), width), np.float32)
+        held[owner[a:b], member[a:b] - low] = 1
+        common += held @ held.T
+    return common.astype(np.int64)
+
+
 def joined_texts(table: pa.Table, matches: int, percent: int) -> pa.Table:
     """For the texts that meet here, the smallest one each is connected to: ``node`` and ``root``.
 
-    Texts with ``against`` were compared with each other elsewhere, and are
-    only compared with the rest.
+    Pairs that agree in too few coordinates, or are known to be in one group,
+    are skipped.  Texts with ``against`` were compared with each other
+    elsewhere, and are only compared with the rest.
     """
-    rows, against, group = (table[c].to_numpy() for c in ("row", "against", "known"))
-    sets = [np.frombuffer(s.as_py(), np.uint64) for s in table["shingles"].combine_chunks()]
-    sizes = np.array(list(map(len, sets)))
-    signatures = np.array(table["signature"].combine_chunks().flatten()).reshape(len(sets), -1)
-    root = np.unique(group, return_inverse=True)[1]
-    for i in range(1, len(sets)):
-        agree = (signatures[:i] == signatures[i]).sum(axis=1)
-        near = (agree >= matches) & (100 * np.minimum(sizes[:i], sizes[i]) >= percent * np.maximum(sizes[:i], sizes[i]))
-        if against[i]:
-            near &= ~against[:i]
-        near = np.flatnonzero(near)
-        for j in near[np.argsort(-agree[near], kind="stable")]:
-            if root[i] != root[j]:
-                common = int(np.isin(sets[i], sets[j], assume_unique=True).sum())
-                if 100 * common >= percent * (sizes[i] + sizes[j] - common):
-                    root[root == root[i]] = root[j]
-    _, first, which = np.unique(root, return_index=True, return_inverse=True)
-    lowest = np.full(len(first), np.iinfo(np.int64).max)
-    np.minimum.at(lowest, which, rows)
-    return pa.table({"node": rows, "root": lowest[which]})
+    rows, against, known = (table[c].to_numpy() for c in ("row", "against", "known"))
+    signatures = np.array(table["signature"].combine_chunks().flatten()).reshape(len(rows), -1)
+    agree = np.zeros((len(rows), len(rows)), np.int16)
+    for column in signatures.T:
+        agree += column[:, None] == column
+    near = (agree >= matches) & (known[:, None] != known) & ~(against[:, None] & against)
+    left = np.flatnonzero(near.any(axis=1))
+    group = np.unique(known, return_inverse=True)[1]
+    root = np.arange(group.max() + 1)
+    if len(left):
+        sets = [np.frombuffer(s.as_py(), np.uint64) for s in table["shingles"].take(pa.array(left))]
+        sizes, common = np.array(list(map(len, sets))), overlaps(sets)
+        a, b = np.nonzero(near[np.ix_(left, left)] & (100 * common >= percent * (sizes[:, None] + sizes - common)))
+        a, b = group[left[a]], group[left[b]]
+        before = None
+        while before is None or (before != root).any():
+            before = root.copy()
+            np.minimum.at(root, root[a], before[b])
+            root = root[root]
+    lowest = np.full(len(root), np.iinfo(np.int64).max)
+    np.minimum.at(lowest, root[group], rows)
+    return pa.table({"node": rows, "root": lowest[root[group]]})
 
 
 def _joined(meeting: DataFrame, held: DataFrame, keys: list[str], matches: int, percent: int) -> DataFrame:
