@@ -31,8 +31,10 @@ FOREST_PARAMS = dict(
     bootstrap=True,
 )
 DEFAULT_SEED = 42
-# Partitions of the training rows.  The fitted forest depends on how its rows
-# are dealt out, so this number is fixed, whatever the data or the cluster.
+# Default number of partitions of the training rows, and so of tasks that train.
+# The fitted forest depends on how its rows are dealt out, so the number never
+# follows the data or the cluster by itself; every job that trains takes it as
+# ``partitions``.  Give it the cores of a cluster to train on all of them.
 TRAINING_PARTITIONS = 16
 
 
@@ -60,21 +62,18 @@ def forest_estimator(
     return Pipeline(stages=[assemble_features(features), forest])
 
 
-def training_rows(
-    train: DataFrame,
-    features: Sequence[str] = FEATURES,
-    label: str = LABEL,
-    partitions: int = TRAINING_PARTITIONS,
-) -> DataFrame:
-    """The rows the forest learns from, dealt out and ordered by their values alone.
-
-    Rows with an infinite value can't be split on and are left out.
-    """
+def training_rows(train: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL) -> DataFrame:
+    """The rows that the forest can learn from; it can't split on an infinite value."""
     columns = [*features, label]
     rows = train.select(*columns)
     for c in columns:
         rows = rows.where(is_finite(c))
-    return rows.repartition(partitions, *columns).sortWithinPartitions(*columns)
+    return rows
+
+
+def dealt_out(rows: DataFrame, partitions: int) -> DataFrame:
+    """Training rows spread and ordered by their values alone."""
+    return rows.repartition(partitions, *rows.columns).sortWithinPartitions(*rows.columns)
 
 
 def train_forest(
@@ -90,10 +89,10 @@ def train_forest(
     The same rows, seed and ``partitions`` give the same forest on any
     machine.  All training passes reuse the one shuffle that deals the rows out.
     """
-    rows = training_rows(train, features, label, partitions)
-    if rows.isEmpty():
+    rows = training_rows(train, features, label)
+    if rows.isEmpty():  # before the shuffle, so that one row read is enough to know
         raise EmptyTrainingSetError("the magnitude forest needs at least one training row")
-    return forest_estimator(features, label, seed, params).fit(rows)
+    return forest_estimator(features, label, seed, params).fit(dealt_out(rows, partitions))
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:

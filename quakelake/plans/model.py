@@ -24,6 +24,7 @@ from quakelake.operators.forest import (
     DEFAULT_SEED,
     FEATURES,
     LABEL,
+    TRAINING_PARTITIONS,
     feature_importances,
     rmse,
     score,
@@ -42,9 +43,11 @@ PREDICTION_YEAR = 2024
 CLEAN_FEED_COLUMNS = ["date", "latitude", "longitude", "depth", "magnitude"]
 
 
-def fitted_forest(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> PipelineModel:
+def fitted_forest(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, partitions: int = TRAINING_PARTITIONS
+) -> PipelineModel:
     """The forest trained on the whole clean catalogue."""
-    return train_forest(clean_history_frame(spark, data_dir), seed=seed)
+    return train_forest(clean_history_frame(spark, data_dir), seed=seed, partitions=partitions)
 
 
 def predictions_table(
@@ -67,9 +70,11 @@ def predictions_table(
     )
 
 
-def prediction_results(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def prediction_results(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, partitions: int = TRAINING_PARTITIONS
+) -> DataFrame:
     """Train on the clean catalogue, score every clean feed row."""
-    model = fitted_forest(spark, data_dir, seed)
+    model = fitted_forest(spark, data_dir, seed, partitions)
     return predictions_table(model, clean_feed(spark, data_dir))
 
 
@@ -79,15 +84,19 @@ def prediction_layer(predictions: DataFrame) -> DataFrame:
     )
 
 
-def prediction_map_layer(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def prediction_map_layer(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, partitions: int = TRAINING_PARTITIONS
+) -> DataFrame:
     """Map point for every prediction row."""
-    return prediction_layer(prediction_results(spark, data_dir, seed))
+    return prediction_layer(prediction_results(spark, data_dir, seed, partitions))
 
 
-def combined_map_layers(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def combined_map_layers(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, partitions: int = TRAINING_PARTITIONS
+) -> DataFrame:
     """History and prediction map layers stacked in one table."""
     history = history_layer(clean_history_frame(spark, data_dir))
-    return history.unionByName(prediction_map_layer(spark, data_dir, seed))
+    return history.unionByName(prediction_map_layer(spark, data_dir, seed, partitions))
 
 
 def _training_stats(train: DataFrame) -> tuple[int, float | None]:
@@ -111,11 +120,13 @@ def baseline_mean_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def forest_vs_mean_rmse(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def forest_vs_mean_rmse(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, partitions: int = TRAINING_PARTITIONS
+) -> DataFrame:
     """The forest's error on the clean feed beside the mean predictor's."""
     train = clean_history_frame(spark, data_dir).select(*FEATURES, LABEL)
     train_rows, mean = _training_stats(train)
-    model = train_forest(train, seed=seed)
+    model = train_forest(train, seed=seed, partitions=partitions)
     scored = score(model, clean_feed(spark, data_dir))
     return scored.agg(
         F.lit(train_rows).cast("bigint").alias("training_rows"),
@@ -125,9 +136,11 @@ def forest_vs_mean_rmse(spark: SparkSession, data_dir: str, seed: int = DEFAULT_
     )
 
 
-def forest_feature_importance(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def forest_feature_importance(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, partitions: int = TRAINING_PARTITIONS
+) -> DataFrame:
     """Normalised impurity importance of latitude, longitude and depth."""
-    model = fitted_forest(spark, data_dir, seed)
+    model = fitted_forest(spark, data_dir, seed, partitions)
     return spark.createDataFrame(
         feature_importances(model), "feature string, importance double"
     )
@@ -138,9 +151,11 @@ def residual_rows(model: PipelineModel, feed: DataFrame) -> DataFrame:
     return scored.withColumn("residual", F.col("prediction") - F.col(LABEL))
 
 
-def prediction_residuals(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def prediction_residuals(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, partitions: int = TRAINING_PARTITIONS
+) -> DataFrame:
     """Every clean feed row with its prediction and residual."""
-    model = fitted_forest(spark, data_dir, seed)
+    model = fitted_forest(spark, data_dir, seed, partitions)
     return residual_rows(model, clean_feed(spark, data_dir)).select(
         "date", "latitude", "longitude", "depth", "magnitude", "prediction", "residual"
     )
@@ -153,9 +168,11 @@ def _residual_stats() -> list:
     ]
 
 
-def residuals_by_depth_bin(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def residuals_by_depth_bin(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, partitions: int = TRAINING_PARTITIONS
+) -> DataFrame:
     """Model error per equal-width depth bin of the clean feed."""
-    model = fitted_forest(spark, data_dir, seed)
+    model = fitted_forest(spark, data_dir, seed, partitions)
     feed = clean_feed(spark, data_dir)
     edges = observed_edges(feed, "depth")
     return (
@@ -172,9 +189,11 @@ def residuals_by_depth_bin(spark: SparkSession, data_dir: str, seed: int = DEFAU
     )
 
 
-def residuals_by_network(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def residuals_by_network(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, partitions: int = TRAINING_PARTITIONS
+) -> DataFrame:
     """Model error per contributing feed network."""
-    model = fitted_forest(spark, data_dir, seed)
+    model = fitted_forest(spark, data_dir, seed, partitions)
     cleaned = drop_incomplete(_typed_with_code(raw_feed(spark, data_dir)), subset=CLEAN_FEED_COLUMNS)
     return (
         residual_rows(model, cleaned)
@@ -201,11 +220,13 @@ def _typed_with_code(raw: DataFrame) -> DataFrame:
     )
 
 
-def training_fit_rmse(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def training_fit_rmse(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, partitions: int = TRAINING_PARTITIONS
+) -> DataFrame:
     """In-sample error of the forest beside the mean predictor's."""
     train = clean_history_frame(spark, data_dir).select(*FEATURES, LABEL)
     train_rows, mean = _training_stats(train)
-    model = train_forest(train, seed=seed)
+    model = train_forest(train, seed=seed, partitions=partitions)
     return score(model, train).agg(
         F.count(F.lit(1)).alias("rows"),
         squared_error_mean(F.lit(mean).cast("double"), F.col(LABEL)).alias("mean_rmse"),
@@ -214,7 +235,7 @@ def training_fit_rmse(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SE
 
 
 def yearly_backtest(
-    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, parallelism: int = 4
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, partitions: int = TRAINING_PARTITIONS, parallelism: int = 4
 ) -> DataFrame:
     """Walk-forward test: each year scored by a forest trained on all earlier years.
 
@@ -237,7 +258,7 @@ def yearly_backtest(
     years = [r["Year"] for r in history.select("Year").orderBy("Year").collect()]
 
     def forest_error(year: int) -> tuple[int, float | None]:
-        model = train_forest(stored.where(F.col("Year") < year), seed=seed)
+        model = train_forest(stored.where(F.col("Year") < year), seed=seed, partitions=partitions)
         return year, rmse(score(model, stored.where(F.col("Year") == year)))
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
@@ -277,6 +298,7 @@ def tune_magnitude_model(
     depths: Sequence[int] = (5, 10),
     folds: int = 3,
     seed: int = DEFAULT_SEED,
+    partitions: int = TRAINING_PARTITIONS,
     parallelism: int = 4,
 ) -> DataFrame:
     """Choose the forest's size by cross-validation and store the best model.
@@ -294,7 +316,7 @@ def tune_magnitude_model(
     def fold_error(task: tuple[int, int, int]) -> tuple[int, int, int, float]:
         n_trees, depth, fold = task
         params = {"numTrees": n_trees, "maxDepth": depth}
-        model = train_forest(rows.where(F.col("fold") != fold), seed=seed, params=params)
+        model = train_forest(rows.where(F.col("fold") != fold), seed=seed, partitions=partitions, params=params)
         error = F.sum(F.pow(F.col("prediction") - F.col(LABEL), 2))
         n, total = score(model, rows.where(F.col("fold") == fold)).agg(F.count(F.lit(1)), error).first()
         return n_trees, depth, n, total or 0.0
@@ -308,7 +330,7 @@ def tune_magnitude_model(
         n = sum(e[2] for e in own)
         results.append((math.sqrt(sum(e[3] for e in own) / n), t, d, n))
     best = min(results)
-    model = train_forest(rows, seed=seed, params={"numTrees": best[1], "maxDepth": best[2]})
+    model = train_forest(rows, seed=seed, partitions=partitions, params={"numTrees": best[1], "maxDepth": best[2]})
     model.write().overwrite().save(model_path or fresh_dir(spark, "magnitude-model"))
     return spark.createDataFrame(
         [(t, d, n, error, (error, t, d, n) == best) for error, t, d, n in results],

@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 
 from quakelake.functions.parse import finite_or_null, instant_utc_day, to_instant, to_number
 from quakelake.operators.cleaning import clean_feed_rows
-from quakelake.operators.forest import DEFAULT_SEED, score, train_forest
+from quakelake.operators.forest import DEFAULT_SEED, TRAINING_PARTITIONS, score, train_forest
 from quakelake.plans import sqlrules as R
 from quakelake.plans.audit import feed_rejections
 from quakelake.plans.catalog import clean_history_frame
@@ -185,14 +185,14 @@ def stream_feed_hourly_counts_watermark(
     ).parquet(table)
 
 
-def _fixed_model(spark: SparkSession, data_dir: str, model_path: str, seed: int) -> PipelineModel:
+def _fixed_model(spark: SparkSession, data_dir: str, model_path: str, seed: int, partitions: int) -> PipelineModel:
     """The forest stored at ``model_path``; trained and stored on the first run."""
     try:
         return PipelineModel.load(model_path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        model = train_forest(clean_history_frame(spark, data_dir), seed=seed)
+        model = train_forest(clean_history_frame(spark, data_dir), seed=seed, partitions=partitions)
         model.write().overwrite().save(model_path)
         return PipelineModel.load(model_path)
 
@@ -203,6 +203,7 @@ def stream_score_feed(
     out: str | None = None,
     seed: int = DEFAULT_SEED,
     max_files_per_trigger: int | None = None,
+    partitions: int = TRAINING_PARTITIONS,
 ) -> DataFrame:
     """Score clean feed rows as they arrive with a forest trained once.
 
@@ -211,7 +212,7 @@ def stream_score_feed(
     sink's commit log makes each scored row appear exactly once.
     """
     out = out or fresh_dir(spark, "stream_score_feed")
-    model = _fixed_model(spark, data_dir, os.path.join(out, "model"), seed)
+    model = _fixed_model(spark, data_dir, os.path.join(out, "model"), seed, partitions)
     table = os.path.join(out, "scored")
     raw = stream_table(spark, data_dir, FEED, max_files_per_trigger)
     scored = score(model, clean_feed_rows(raw)).select(
