@@ -9,6 +9,9 @@ number of rows never lands whole on one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date, datetime, timedelta, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -79,6 +82,50 @@ def feed_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_versions(raw).join(version_counts(raw), "id").select(*FEED_COLUMNS, "versions", "rows")
 
 
+def month_starts(first: date, last: date) -> list[datetime]:
+    """00:00 UTC on the first day of each month from ``first`` to ``last``."""
+    months = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
+    return [datetime(m // 12, m % 12 + 1, 1, tzinfo=timezone.utc) for m in months]
+
+
+def states_at(raw: DataFrame, instants: Sequence[datetime]) -> DataFrame:
+    """The latest version of each event among those published by each instant, which is ``as_of``.
+
+    Instants without a time zone are UTC.  Of each event, only the best version
+    that became known between two instants is kept, so an event takes part with
+    at most one row for each instant, however often it was revised.  Each of
+    them holds from its instant until a better one is known.
+    """
+    times = sorted({t if t.tzinfo else t.replace(tzinfo=timezone.utc) for t in instants})
+    epoch = datetime(1970, 1, 1, tzinfo=timezone.utc)
+    known_times = F.array(*[F.timestamp_micros(F.lit((t - epoch) // timedelta(microseconds=1)).cast("long")) for t in times]).cast("array<timestamp>")
+    rows = raw.where(F.col("id").isNotNull())
+    published, finer = to_instant("updated"), F.substring(instant_fraction("updated"), 7, 3)
+    late = F.filter(known_times, lambda t: (t < published) | ((t == published) & (finer > "000")))
+    # A version whose instant can't be read was known all along.
+    since = F.when(published.isNull(), 0).otherwise(F.size(late)).alias("since")
+    best = (
+        rows.select("id", since, F.struct(*version_order(rows)).alias("version"))
+        .where(F.col("since") < len(times))
+        .groupBy("id", "since")
+        .agg(F.max("version").alias("version"))
+    )
+    by_id = Window.partitionBy("id").orderBy("since")
+    until = F.coalesce(F.lead("since").over(by_id), F.lit(len(times)))
+    held = best.select("since", until.alias("until"), F.max("version").over(by_id).alias("version"))
+    return held.select(
+        F.explode(F.slice(known_times, F.col("since") + 1, F.col("until") - F.col("since"))).alias("as_of"),
+        *[F.col(f"version.{c}").alias(c) for c in FEED_COLUMNS],
+    )
+
+
+def feed_state_at(spark: SparkSession, data_dir: str, instants: Sequence[datetime] | None = None) -> DataFrame:
+    """The feed as it stood at past moments, by default at the start of each month of its year."""
+    if instants is None:
+        instants = month_starts(date(2024, 2, 1), date(2025, 1, 1))
+    return states_at(raw_feed(spark, data_dir), instants)
+
+
 def feed_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event: rows, versions, first and last publication, magnitude change
     from the earliest to the latest version, and whether it became reviewed."""
@@ -390,3 +437,14 @@ SELECT f.code, count(*) AS shared_events,
            AS mean_abs_change
 FROM c JOIN f USING (id) GROUP BY f.code
 """
+
+FEED_STATE_AT_SQL = f"""
+WITH s AS (SELECT unnest(range(TIMESTAMP '2024-02-01', TIMESTAMP '2025-01-02', INTERVAL 1 MONTH)) AS as_of),
+f AS (SELECT DISTINCT *, {R.instant('updated')} AS p FROM quake_feed WHERE id IS NOT NULL),
+k AS (SELECT * FROM s JOIN f ON p IS NULL OR p < as_of
+         OR (p = as_of AND rpad(substr(regexp_extract(updated, '\\.(\\d+)', 1), 7), 3, '0') = '000'))
+SELECT as_of, {', '.join(FEED_COLUMNS)} FROM k
+QUALIFY row_number() OVER (PARTITION BY as_of, id ORDER BY p DESC NULLS LAST,
+    CASE WHEN p IS NOT NULL THEN rpad(regexp_extract(updated, '\\.(\\d+)', 1), 9, '0') END DESC NULLS LAST,
+    {', '.join(f'{c} DESC NULLS LAST' for c in FEED_COLUMNS)}) = 1
+"""
