@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import json
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import tiktoken
+from tokenizers import Tokenizer
 
 #: How these vocabularies cut a text into stretches before any merge.
 STRETCHES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -30,6 +31,7 @@ class ByteVocabulary:
     """
 
     def __init__(self, path: str):
+        self.path = path
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         letters, ids = byte_letters(), spec["model"]["vocab"]
@@ -44,7 +46,17 @@ class ByteVocabulary:
         self.pieces = [by_id.get(i, b"") for i in range(self.size)]
 
     def encode(self, text: str) -> list[int]:
-        return self.encoding.encode(text, allowed_special="all")
+        try:
+            return self.encoding.encode(text, allowed_special="all")
+        except ValueError:  # it gives up on very long white space, which the slower library takes
+            return self.library.encode(text, add_special_tokens=False).ids
+
+    @cached_property
+    def library(self) -> Tokenizer:
+        library = Tokenizer.from_file(self.path)
+        library.no_truncation()
+        library.no_padding()
+        return library
 
 
 @lru_cache(maxsize=2)

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quakelake.llm.rows import map_texts, read_table, row_key, texts
+from quakelake.sources.workspace import materialise
 
 WORD = re.compile(r"\w+")
+#: Words of an item that are indexed as one piece.
+SPAN = 64
 PAIRS = StructType().add("item_id", "long").add("score", "double").add("question_overlap", "double").add("answer_overlap", "double")
 
 
@@ -42,6 +46,26 @@ def shingles(words: Sequence[str], n: int = 5) -> set[tuple[str, ...]]:
     return {tuple(words[i : i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
 
 
+def pieces_of(text: str, span: int) -> list[tuple[int, list[str]]]:
+    """The words of an item in pieces of ``span`` words with their offsets; the last one may overlap."""
+    whole = [w for part in question_and_answer(text or "") for w in part]
+    return [(i, whole[i : i + span]) for i in [*range(0, len(whole) - span, span), max(0, len(whole) - span)]] if whole else []
+
+
+@dataclass(frozen=True)
+class PieceCounts:
+    """What scores depend on of a whole benchmark: its pieces, their mean length, and how many hold a word."""
+
+    pieces: int
+    mean: float
+    holders: Mapping[str, int]
+
+    @classmethod
+    def of(cls, items: Sequence[tuple[int, str]], span: int = SPAN) -> PieceCounts:
+        pieces = [piece for _, text in items for _, piece in pieces_of(text, span)]
+        return cls(len(pieces), sum(map(len, pieces)) / max(1, len(pieces)), Counter(w for p in pieces for w in set(p)))
+
+
 class BenchmarkIndex:
     """BM25 scores of benchmark items, as shares of the score an item gives itself.
 
@@ -49,23 +73,31 @@ class BenchmarkIndex:
     passage of twice the length, every ``span`` words, holds each piece whole.
     Pieces only lead to an item; what counts is how much of its whole question
     and answer the text around the passage repeats.
+
+    ``items`` may be a part of a benchmark; with the ``counts`` of the whole
+    one, their scores are the same in any part.
     """
 
-    def __init__(self, items: Sequence[tuple[int, str]], span: int = 64, block: int = 16, k1: float = 1.2, b: float = 0.75):
+    def __init__(
+        self,
+        items: Sequence[tuple[int, str]],
+        counts: PieceCounts | None = None,
+        span: int = SPAN,
+        block: int = 16,
+        k1: float = 1.2,
+        b: float = 0.75,
+    ):
         self.span, self.items, self.entries = span, [], []
         for item, text in items:
             question, answer = question_and_answer(text or "")
-            whole = question + answer
-            if whole:
-                pieces = [*range(0, len(whole) - span, span), max(0, len(whole) - span)]
-                self.entries += [(len(self.items), i, whole[i : i + span]) for i in pieces]
+            if question or answer:
+                self.entries += [(len(self.items), *piece) for piece in pieces_of(text, span)]
                 self.items.append((item, question, answer))
         self.entries.sort(key=lambda e: (len(e[2]), e[0]))  # like lengths share a block
-        n = len(self.entries)
-        found = Counter(w for *_, piece in self.entries for w in set(piece))
-        self.terms = {w: i for i, w in enumerate(found)}
-        mean = sum(len(piece) for *_, piece in self.entries) / max(1, n)
-        self.block, self.n_blocks = block, -(-n // block)
+        counts = counts or PieceCounts.of(items, span)
+        n, mean, found = counts.pieces, counts.mean, counts.holders
+        self.terms = {w: i for i, w in enumerate(dict.fromkeys(w for *_, piece in self.entries for w in piece))}
+        self.block, self.n_blocks = block, -(-len(self.entries) // block)
         self.bounds = np.zeros((len(self.terms) + 1, self.n_blocks), np.float32)
         self.postings: dict[tuple[int, int], list[tuple[int, float]]] = defaultdict(list)
         for i, (*_, piece) in enumerate(self.entries):
@@ -132,12 +164,41 @@ class BenchmarkIndex:
         return len(own & passage) / len(own) if own else 1.0
 
 
+def piece_words(items: DataFrame) -> tuple[DataFrame, int, int]:
+    """Each ``word`` of all items with the number ``n`` of pieces and the ``parts`` that hold it.
+
+    Also the number of pieces and of words in them.
+    """
+
+    def start():
+        def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
+            rows = [
+                (part, word, len(piece) if k == 0 else 0, int(k == 0))
+                for part, text in zip(batch["part"].to_pylist(), texts(batch["text"]), strict=True)
+                for _, piece in pieces_of(text, SPAN)
+                for k, word in enumerate(dict.fromkeys(piece))
+            ]
+            columns = list(zip(*rows, strict=True)) or [()] * 4
+            kinds = pa.int64(), pa.string(), pa.int64(), pa.int64()
+            return pa.RecordBatch.from_arrays(list(map(pa.array, columns, kinds)), names=["part", "word", "length", "pieces"])
+
+        return apply
+
+    found = map_texts(items.select("part", "text"), "part long, word string, length long, pieces long", start)
+    words = materialise(
+        found.groupBy("word").agg(F.count("*").alias("n"), F.collect_set("part").alias("parts"), F.sum("length").alias("length"), F.sum("pieces").alias("pieces")),
+        "benchmark-words",
+    )
+    pieces, total = words.agg(F.coalesce(F.sum("pieces"), F.lit(0)), F.coalesce(F.sum("length"), F.lit(0))).first()
+    return words, pieces, total
+
+
 def find_items(
     docs: DataFrame,
     benchmark: DataFrame,
     threshold: float = 0.6,
     overlap: float = 0.6,
-    index_bytes: int = 16_000_000,
+    index_bytes: int = 4_000_000,
 ) -> DataFrame:
     """Pairs of documents and benchmark items they hold, with scores and overlaps.
 
@@ -148,15 +209,22 @@ def find_items(
     match nothing; repeated rows match each.
 
     Every task holds the index of one part of the benchmark.  Parts have about
-    ``index_bytes`` of text; a larger benchmark takes several passes.
+    ``index_bytes`` of text; a larger benchmark takes several passes.  Scores
+    depend on the whole benchmark and not on its parts.
     """
     items = benchmark.where("text IS NOT NULL").select("item_id", "text").distinct()
     size = items.agg(F.sum(F.octet_length("text").cast("double"))).first()[0] or 0
     parts, found = int(size // index_bytes) + 1, None
+    items = items.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(parts)))
+    words, pieces, total = piece_words(items) if parts > 1 else (None, 0, 0)
     for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).toArrow().to_pylist()
+        rows = items.where(F.col("part") == part).toArrow().to_pylist()
+        counts = None  # one part alone is counted as it is indexed
+        if parts > 1:
+            holders = words.where(F.array_contains("parts", F.lit(part).cast("long"))).select("word", "n").toArrow().to_pydict()
+            counts = PieceCounts(pieces, total / max(1, pieces), dict(zip(holders["word"], holders["n"], strict=True)))
         index = docs.sparkSession.sparkContext.broadcast(
-            BenchmarkIndex(sorted(((r["item_id"], r["text"]) for r in rows), key=str))
+            BenchmarkIndex(sorted(((r["item_id"], r["text"]) for r in rows), key=str), counts)
         )
         pairs = _matched(docs, index, threshold, overlap)
         found = pairs if found is None else found.unionByName(pairs)

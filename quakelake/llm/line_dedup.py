@@ -66,6 +66,8 @@ def drop_common_lines(
         .where(F.col("n") >= min_docs)
         .select("line")
     )
+    # Stored first, they are an input of the join like any other, and Spark can split a frequent line.
+    common = materialise(common, "common-lines")
     # Positions of the lines that go; repeated rows name the same ones again.
     dropped = (
         keys.select("key", F.posexplode("lines").alias("pos", "line"))

@@ -90,6 +90,25 @@ def test_truncated_texts_fit_their_budget(spark):
         assert r["cut"] == r["text"] or len(model.encode(longer)) > 50
 
 
+def test_texts_without_spaces_are_cut_inside_their_words(spark):
+    model = sentencepiece.SentencePieceProcessor(model_file=PIECES)
+    rows = [(1, "日本語の長い文章です" * 40), (2, "short"), (3, None), (4, "a b " + "antidisestablishment" * 30), (5, " " * 400 + "x")]
+    cut = {r["doc_id"]: r["text"] for r in token_counts.cut_texts(spark.createDataFrame(rows, "doc_id long, text string"), PIECES, 20).collect()}
+    for i, text in rows:
+        assert (text or "").startswith(cut[i]) and len(model.encode(cut[i])) <= 20
+    assert cut[2] == "short" and all(len(model.encode(cut[i])) >= 18 for i in (1, 4, 5))
+
+
+def test_very_long_white_space_is_encoded_like_any_text(spark):
+    library, model = Tokenizer.from_file(BYTES), sentencepiece.SentencePieceProcessor(model_file=PIECES)
+    rows = [(i, space * 2_000_000 + "a") for i, space in enumerate(" \t\n")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    want = [(i, len(ids), sha(np.array(ids, "<u4").tobytes())) for i, t in rows for ids in [library.encode(t, add_special_tokens=False).ids]]
+    same(word_encoding.encoding_digests(docs, BYTES).select("doc_id", "n_tokens", "ids_sha256"), want)
+    counted = token_counts.prefix_counts(docs, PIECES).select("doc_id", token_counts.n_tokens(F.col("counts")))
+    same(counted, [(i, len(model.encode(t))) for i, t in rows])
+
+
 def test_word_encoding_equals_the_tokenizer_library(docs):
     library = Tokenizer.from_file(BYTES)
     ids = [library.encode(t or "", add_special_tokens=False).ids for _, t in ROWS]
@@ -180,6 +199,14 @@ def test_benchmark_items_are_found_and_clean_texts_left_alone(spark, docs):
     assert decontamination.drop_contaminated(docs, items).columns == docs.columns
 
 
+def test_scores_do_not_depend_on_how_a_benchmark_is_split(spark, docs):
+    items = spark.createDataFrame([(i, t) for i, t in ROWS[:60]], "item_id long, text string")
+    rounded = lambda df: Counter((r["doc_id"], r["item_id"], round(r["score"], 5)) for r in df.collect())
+    texts = docs.select("doc_id", "text").withColumn("key", F.lit(0))
+    whole = rounded(decontamination.find_items(texts, items))
+    assert len(whole) >= 60 and rounded(decontamination.find_items(texts, items, index_bytes=9_000)) == whole
+
+
 def test_long_items_need_their_whole_question_and_answer(spark):
     made_up = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
     question, answer, other = made_up("q", 170), made_up("a", 30), made_up("o", 100)
