@@ -1,18 +1,20 @@
 """Find passages that documents repeat from earlier ones, word for word or with small changes.
 
-Documents share seeds: runs of five words, thinned out by minimisers.  Every
-seed is matched with its first place in the corpus only, so a passage in many
-documents costs each of them one set of matches.  Where the first places of
-neighbouring seeds lie apart, no earlier text need hold the whole passage, so
-all runs of full passage length are matched there too, each with its own first
-place.  Matches in the same order on
-both sides are chained, with a cost for gaps, through a Fenwick tree; chained
-passages are then aligned word by word, past changed words at both ends, and
-the longest stretches with enough equal words are kept.
+Documents share seeds: runs of five words, thinned out by minimisers.  A rare
+seed is matched with all its earlier places.  A frequent one is matched with
+its first place in the corpus only, so a passage in many documents costs each
+of them one set of matches.  Where the first places of neighbouring seeds lie
+apart, no earlier text need hold the whole passage, so all runs of full passage
+length are matched there too, each with its own first place.  Matches in the
+same order on both sides are chained, with a cost for gaps, through a Fenwick
+tree.  Of chains over the same words, the one with most matches is aligned word
+by word, past changed words at both ends, and the longest stretches with enough
+equal words are kept.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from difflib import SequenceMatcher
 
 import numpy as np
@@ -23,7 +25,8 @@ from pyspark.sql import functions as F
 
 from quakelake.llm.near_duplicates import Words
 from quakelake.llm.rows import map_texts, read_table, row_key, texts
-from quakelake.sources.workspace import materialise
+from quakelake.sources.tables import publish
+from quakelake.sources.workspace import fresh_dir, materialise, remove_own
 
 SEED, WINDOW = 5, 5
 #: Words have places on one line through the corpus.  A document starts at a
@@ -31,6 +34,10 @@ SEED, WINDOW = 5, 5
 UNIT, PART = 1 << 17, 1 << 43
 #: Words beyond a chain's ends that the alignment may add on either side.
 MARGIN = 64
+#: Largest gap within a chain; documents lie farther apart on the line.
+MAX_GAP = 40
+#: Seeds with up to so many places are matched with all earlier ones.
+RARE = 8
 CHAINS = "start long, begin long, end long, source_begin long, source_end long, anchors array<bigint>"
 POWERS = np.random.default_rng(11).integers(1, 1 << 63, SEED, dtype=np.uint64) | np.uint64(1)
 
@@ -62,7 +69,7 @@ def seeds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs[at].view(np.int64), at
 
 
-def chain(at: list[int], source: list[int], cost: float = 0.1, max_gap: int = 40) -> list[list[int]]:
+def chain(at: list[int], source: list[int], cost: float = 0.1, max_gap: int = MAX_GAP) -> list[list[int]]:
     """Split matches, sorted by ``at``, into chains that rise on both sides.
 
     A match earns its five words and pays ``cost`` for each word skipped on
@@ -184,7 +191,7 @@ def mark_seeds(docs: DataFrame) -> DataFrame:
                 sizes.append(len(codes))
                 hashes.append(found)
                 places.append(at + free[0])
-                free[0] += (len(codes) // UNIT + 1) * UNIT
+                free[0] += ((len(codes) + MAX_GAP) // UNIT + 1) * UNIT
             ends = pa.array(np.cumsum([0, *map(len, hashes)]), pa.int32())
             flat = lambda parts: pa.array(np.concatenate(parts) if parts else [], pa.int64())
             return pa.RecordBatch.from_arrays(
@@ -295,8 +302,17 @@ def whole_runs(matches: DataFrame, marked: DataFrame, keyed: DataFrame, length:
 
 def first_places(found: DataFrame) -> DataFrame:
     """Each place of a ``hash`` that occurs more than once, with the hash's first place."""
-    first = found.groupBy("hash").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return found.join(first, "hash")
+    first = found.groupBy("hash").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
+    # Stored first, they are an input of the join like any other, and Spark can split a frequent hash.
+    return found.join(materialise(first, "first-places"), "hash")
+
+
+def other_places(found: DataFrame) -> DataFrame:
+    """Per document, the matches of its rare seeds with earlier places other than the first."""
+    rare = found.where(F.col("n") <= RARE).groupBy("hash").agg(F.collect_list(F.struct("start", "place")).alias("held"), F.min("place").alias("first"))
+    pairs = rare.select("held", "first", F.explode("held").alias("here")).select("here.start", "here.place", "first", F.explode("held.place").alias("other"))
+    pairs = pairs.where("other < place AND other > first")
+    return pairs.groupBy("start").agg(F.collect_list(F.struct("place", F.col("other").alias("first"))).alias("others"))
 
 
 def run_anchors(place: np.ndarray, first: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -322,6 +338,28 @@ def echoes(place: np.ndarray, first: np.ndarray, runs: np.ndarray, length: int)
     return again & (before >= 0) & (place - runs[before] < length)
 
 
+def leading(chains: list[tuple]) -> list[tuple]:
+    """Chains of one document without those whose words another chain with more matches covers."""
+    kept: list[tuple] = []
+    for c in sorted(chains, key=lambda c: (-len(c[5]), c[3])):
+        if not any(min(c[2], k[2]) - max(c[1], k[1]) >= 0.9 * (c[2] - c[1]) for k in kept):
+            kept.append(c)
+    return kept
+
+
+def by_source(place: np.ndarray, first: np.ndarray, min_span: int) -> Iterator[tuple[list[int], list[int]]]:
+    """Matches, in the order of ``place``, of each stretch of sources without a larger gap than chains bridge."""
+    order = np.argsort(first, kind="stable")
+    stretch = np.zeros(len(first), np.int64)
+    stretch[order[1:]] = np.cumsum(np.diff(first[order]) > MAX_GAP)
+    order = np.lexsort((-first, place, stretch))
+    place, first, stretch = place[order], first[order], stretch[order]
+    starts = np.flatnonzero(np.r_[True, np.diff(stretch) > 0])
+    ends = np.r_[starts[1:], len(place)]
+    for i in np.flatnonzero(place[ends - 1] - place[starts] + SEED >= min_span):
+        yield place[starts[i] : ends[i]].tolist(), first[starts[i] : ends[i]].tolist()
+
+
 def chained(matches: DataFrame, min_words: int) -> DataFrame:
     """Chains of the matches of each document, in places on the line."""
     min_span = min_words // 5
@@ -329,8 +367,11 @@ def chained(matches: DataFrame, min_words: int) -> DataFrame:
     def start():
         def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
             rows = []
-            for doc, n_words, found, runs in zip(batch["start"].to_pylist(), batch["n_words"].to_pylist(), batch["matches"], batch["runs"], strict=True):
+            columns = batch["start"].to_pylist(), batch["n_words"].to_pylist(), batch["matches"], batch["others"], batch["runs"]
+            for doc, n_words, found, others, runs in zip(*columns, strict=True):
                 place, first = (np.array(found.values.field(c)) for c in ("place", "first"))
+                if others.is_valid:
+                    place, first = (np.r_[x, np.array(others.values.field(c))] for x, c in ((place, "place"), (first, "first")))
                 if runs.is_valid:
                     run_place, run_first = (np.array(runs.values.field(c)) for c in ("place", "first"))
                     kept = ~echoes(place, first, np.sort(run_place), min_words)
@@ -339,19 +380,14 @@ def chained(matches: DataFrame, min_words: int) -> DataFrame:
                 other = (first < doc) | (first > doc + n_words)
                 if not other.any():
                     continue
-                place, first = place[other], first[other]
-                order = np.lexsort((-first, place, first // UNIT))
-                place, first = place[order], first[order]
-                cuts = np.flatnonzero(np.diff(first // UNIT)) + 1
-                for at, source in zip(np.split(place, cuts), np.split(first, cuts), strict=True):
-                    at, source = at.tolist(), source.tolist()
-                    if at[-1] - at[0] + SEED < min_span:
-                        continue
+                own = []
+                for at, source in by_source(place[other], first[other], min_span):
                     for path in chain(at, source):
                         low, high = path[0], path[-1]
                         if at[high] - at[low] + SEED >= min_span:
                             anchors = [x for i in path for x in (at[i], source[i])]
-                            rows.append((doc, at[low], at[high] + SEED, source[low], source[high] + SEED, anchors))
+                            own.append((doc, at[low], at[high] + SEED, source[low], source[high] + SEED, anchors))
+                rows += leading(own)
             columns = list(zip(*rows, strict=True)) or [()] * 6
             return pa.RecordBatch.from_arrays(
                 [*(pa.array(c, pa.int64()) for c in columns[:5]), pa.array(columns[5], pa.list_(pa.int64()))],
@@ -364,29 +400,26 @@ def chained(matches: DataFrame, min_words: int) -> DataFrame:
 
 
 def cut_words(asked: DataFrame) -> DataFrame:
-    """The word codes from ``low`` to ``high`` of each row's text."""
+    """The word codes of each span (``chain``, ``side``, ``doc_id``, ``start``, ``low``, ``high``) in ``spans`` of a text."""
 
     def start():
         words = Words()
 
         def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
-            spans = zip(texts(batch["text"]), batch["low"].to_pylist(), batch["high"].to_pylist(), strict=True)
-            cut, last, codes = [], None, np.empty(0, np.uint64)
-            for text, low, high in spans:
-                if text is not last and text != last:
-                    last, codes = text, word_codes(text, words)
-                cut.append(codes[low:high].astype("<u4").tobytes())
-            return pa.RecordBatch.from_arrays(
-                [*batch.select(["chain", "side", "doc_id", "from"]).columns, pa.array(cut, pa.binary())],
-                names=["chain", "side", "doc_id", "from", "words"],
-            )
+            rows = []
+            for text, spans in zip(texts(batch["text"]), batch["spans"], strict=True):
+                codes = word_codes(text, words).astype("<u4")
+                rows += [(s["chain"], s["side"], s["doc_id"], s["start"] + s["low"], codes[s["low"] : s["high"]].tobytes()) for s in spans.as_py()]
+            columns = list(zip(*rows, strict=True)) or [()] * 5
+            kinds = pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()
+            return pa.RecordBatch.from_arrays(list(map(pa.array, columns, kinds)), names=["chain", "side", "doc_id", "from", "words"])
 
         return apply
 
     return map_texts(asked, "chain long, side int, doc_id long, from long, words binary", start)
 
 
-PASSAGES = "doc_id long, begin long, end long, source_doc_id long, source_begin long, source_end long, equal_share double"
+PASSAGES = "start long, source_start long, doc_id long, begin long, end long, source_doc_id long, source_begin long, source_end long, equal_share double"
 
 
 def aligned(pairs: DataFrame, min_words: int, equal_share: float) -> DataFrame:
@@ -399,9 +432,9 @@ def aligned(pairs: DataFrame, min_words: int, equal_share: float) -> DataFrame:
                 anchors = [(x - base[0], y - base[1]) for x, y in zip(r["anchors"][::2], r["anchors"][1::2], strict=True)]
                 shift = base[0] - r["here_start"], base[1] - r["there_start"]
                 for begin, end, low, high, share in passages(align(a, b, anchors), min_words, equal_share):
-                    rows.append((r["here"]["doc_id"], begin + shift[0], end + shift[0], r["there"]["doc_id"], low + shift[1], high + shift[1], share))
-            columns = list(zip(*rows, strict=True)) or [()] * 7
-            kinds = [*[pa.int64()] * 6, pa.float64()]
+                    rows.append((r["here_start"], r["there_start"], r["here"]["doc_id"], begin + shift[0], end + shift[0], r["there"]["doc_id"], low + shift[1], high + shift[1], share))
+            columns = list(zip(*rows, strict=True)) or [()] * 9
+            kinds = [*[pa.int64()] * 8, pa.float64()]
             return pa.RecordBatch.from_arrays(
                 list(map(pa.array, columns, kinds)), names=[x.split()[0] for x in PASSAGES.split(", ")]
             )
@@ -423,15 +456,19 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, equal_share: float =
     own and repeat each other.  Other columns are ignored.
     """
     keyed = docs.select(F.col("doc_id").cast("long"), row_key(docs["doc_id"], docs["text"]).alias("key"), "text")
-    marked = materialise(mark_seeds(keyed), "seeds")
-    found = marked.select("start", "n_words", F.explode(F.arrays_zip("hashes", "places")).alias("seed")).select(
+    spark, folder = docs.sparkSession, fresh_dir(docs.sparkSession, "seeds")
+    seeded = publish(mark_seeds(keyed), folder)
+    marked = materialise(seeded.drop("hashes", "places"), "places-on-the-line")
+    found = seeded.select("start", "n_words", F.explode(F.arrays_zip("hashes", "places")).alias("seed")).select(
         "start", "n_words", F.col("seed.hashes").alias("hash"), F.col("seed.places").alias("place")
     )
     both = F.collect_list(F.struct("place", "first"))
-    matches = materialise(first_places(found).groupBy("start", "n_words").agg(both.alias("matches")), "matches")
-    runs = first_places(whole_runs(matches, marked, keyed, min_words))
+    shared = materialise(first_places(found), "shared-seeds")
+    remove_own(spark, folder)  # most seeds occur once and aren't needed any more
+    matches = materialise(shared.groupBy("start", "n_words").agg(both.alias("matches")), "matches")
+    runs = first_places(whole_runs(matches, marked, keyed, min_words)).groupBy("start").agg(both.alias("runs"))
     chains = materialise(
-        chained(matches.join(runs.groupBy("start").agg(both.alias("runs")), "start", "left"), min_words).withColumn(
+        chained(matches.join(other_places(shared), "start", "left").join(runs, "start", "left"), min_words).withColumn(
             "chain", F.monotonically_increasing_id()
         ),
         "chains",
@@ -448,15 +485,15 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, equal_share: float =
     spans = asked(0, "begin", "end").unionByName(asked(1, "source_begin", "source_end")).join(units, "unit")
     low = F.greatest(F.col("begin") - F.col("start") - MARGIN, F.lit(0))
     spans = spans.select("chain", "side", "doc_id", "start", "key", low.alias("low"), (F.col("end") - F.col("start") + MARGIN).alias("high"))
-    words = cut_words(
-        spans.join(keyed.select("key", "text"), "key").select(
-            "chain", "side", "doc_id", (F.col("start") + F.col("low")).alias("from"), "text", "low", "high"
-        )
-    )
+    # The upper bits of a chain's number name the task that found it, so a text is read once for each task that asks for it.
+    by_text = spans.groupBy("key", F.shiftright("chain", 33).alias("task")).agg(F.collect_list(F.struct(*spans.columns)).alias("spans"))
+    words = cut_words(by_text.join(keyed.select("key", "text"), "key").select("text", "spans"))
     starts = spans.groupBy("chain").agg(*(F.max(F.when(F.col("side") == i, F.col("start"))).alias(c) for i, c in enumerate(("here_start", "there_start"))))
     side = F.struct("doc_id", "from", "words")
     both = words.groupBy("chain").agg(*(F.max(F.when(F.col("side") == i, side)).alias(c) for i, c in enumerate(("here", "there"))))
-    return aligned(both.join(starts, "chain").join(chains.select("chain", "anchors"), "chain"), min_words, equal_share)
+    found = aligned(both.join(starts, "chain").join(chains.select("chain", "anchors"), "chain"), min_words, equal_share)
+    # Two chains of the same documents can grow into one passage.
+    return found.distinct().drop("start", "source_start")
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

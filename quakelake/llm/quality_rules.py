@@ -90,6 +90,9 @@ def base_failed(facts: TextFacts) -> bool:
     return n < 50 or 100 * facts.n_repeat_words > 50 * n
 
 
+#: What ends a sentence in Latin, Chinese, Arabic, Indic, Armenian, Ethiopic, Khmer, Burmese and Tibetan script.
+SENTENCE_END = re.compile("[.!?…。！？｡؟۔।॥։።។။།]")
+
 #: Prose passes all of these by a wide margin.
 RULES = (
     Rule("symbols", lambda f: f.n_symbols > 0.1 * len(f.words)),
@@ -97,7 +100,7 @@ RULES = (
     Rule("repeated lines", lambda f: f.n_dup_lines > max(5, 0.3 * (f.text.count("\n") + 1))),
     Rule("few distinct words", lambda f: f.distinct_share < 0.02),
     Rule("shouting", lambda f: f.upper_share > 0.5),
-    Rule("no sentences", lambda f: len(f.words) > 200 * len(re.findall(r"[.!?。！？…]", f.text))),
+    Rule("no sentences", lambda f: len(f.words) > 200 * len(SENTENCE_END.findall(f.text))),
 )
 
 

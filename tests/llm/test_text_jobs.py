@@ -251,6 +251,28 @@ def test_passages_are_found_behind_earlier_fragments(spark):
     assert [(r["doc_id"], r["begin"], r["end"], r["source_doc_id"], r["source_begin"]) for r in found] == [(3, 2, 62, 2, 1)]
 
 
+def test_changed_passages_are_found_behind_earlier_halves(spark):
+    rng = random.Random(12)
+    word = lambda: f"w{rng.randrange(10**9)}"
+    rows = []
+    for i in range(100):  # made-up passages of 60 words; earlier texts hold one half each, the last one changes 6 words
+        passage = [word() for _ in range(60)]
+        changed = list(passage)
+        for k in rng.sample(range(60), 6):
+            changed[k] = word()
+        rows += [(4 * i + j, " ".join([word(), *p, word()])) for j, p in enumerate((passage[:30], passage[30:], passage, changed))]
+    found = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert len({r["doc_id"] for r in found if r["doc_id"] % 4 == 3 and r["source_doc_id"] == r["doc_id"] - 1}) >= 90
+
+
+def test_passages_in_very_long_texts_come_back_once_and_whole(spark):
+    long = [f"l{i}" for i in range(140_000)]
+    passages = [long[131_040:131_100], long[130_800:131_400]]
+    rows = [(0, " ".join(long)), (1, "a " + " ".join(passages[0])), (2, "b c " + " ".join(passages[1]))]
+    found = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert sorted((r["doc_id"], r["begin"], r["end"], r["source_doc_id"], r["source_begin"]) for r in found) == [(1, 1, 61, 0, 131_040), (2, 2, 602, 0, 130_800)]
+
+
 def test_words_and_phrases_said_over_and_over_are_passages(spark):
     texts = ["a " + "again " * 80 + "b", "c d " + "again " * 333 + "e", "f " + "tick tack tock " * 30, "g h i " + "tick tack tock " * 70 + "j"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
