@@ -1,9 +1,11 @@
 """Encode texts to token ids by way of a table of distinct words, and back.
 
-Spark splits texts into words.  Each Arrow batch of documents becomes one flat
-column of words, reduced to its distinct words; a word is encoded once and its
-ids are joined back to every position where it stands.  Decoding looks each id
-up in the table of pieces.  No row moves between tasks.
+Spark splits texts into words.  Documents are taken in blocks of bounded size:
+a block numbers its distinct words, and a document becomes the numbers of its
+words in order.  Equal words of all blocks meet in one place, where each is
+encoded once.  The ids then return to the blocks and join every position where
+their word stands.  Decoding joins each id with its piece.  However often a
+word is said, it moves between tasks only once for each block.
 """
 
 from __future__ import annotations
@@ -12,81 +14,117 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quakelake.llm.byte_vocabulary import ByteVocabulary, vocabulary
-from quakelake.llm.rows import map_texts, read_table, tokenizer_file
+from quakelake.llm.byte_vocabulary import vocabulary
+from quakelake.llm.rows import read_table, tokenizer_file
+from quakelake.sources.workspace import materialise
 
 #: A word starts where white space follows another character.  No merge of a
 #: byte-level vocabulary crosses such a place, so words can be encoded alone.
 WORD_START = r"(?<=[^\s\x1c-\x1f\x85\p{Z}])(?=[ \n])"
+NUMBERED = "block long, doc_id long, numbers binary, number int, word string"
+
+
+def numbered_rows(block: int, n: int, **columns: pa.Array) -> pa.RecordBatch:
+    """Rows of a block: documents with the ``numbers`` of their words, or words with their ``number``."""
+    kinds = {"doc_id": pa.int64(), "numbers": pa.binary(), "number": pa.int32(), "word": pa.string()}
+    rest = [columns[name] if name in columns else pa.nulls(n, kind) for name, kind in kinds.items()]
+    return pa.RecordBatch.from_arrays([pa.array(np.full(n, block)), *rest], names=["block", *kinds])
+
+
+def number_words(docs: DataFrame, block_words: int) -> DataFrame:
+    """The documents of each block as numbers of words, and the distinct words so numbered."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, numbers, size = TaskContext.get().partitionId() << 32, {}, 0
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
+                words = part["words"].cast(pa.list_(pa.string()))
+                coded = words.flatten().dictionary_encode()
+                own = np.array([numbers.setdefault(w, len(numbers)) for w in coded.dictionary.to_pylist()], "<u4")
+                found = own[coded.indices.to_numpy()]
+                texts = np.split(found, np.cumsum(words.value_lengths().to_numpy())[:-1])
+                yield numbered_rows(
+                    block, len(part), doc_id=part["doc_id"].cast(pa.int64()), numbers=pa.array([x.tobytes() for x in texts], pa.binary())
+                )
+                size += len(found)
+                if size >= block_words:
+                    yield word_rows(block, numbers)
+                    block, numbers, size = block + 1, {}, 0
+        yield word_rows(block, numbers)
+
+    def word_rows(block: int, numbers: dict[str, int]) -> pa.RecordBatch:
+        n = len(numbers)
+        return numbered_rows(block, n, number=pa.array(range(n), pa.int32()), word=pa.array(numbers, pa.string()))
 
+    words = F.split(F.coalesce("text", F.lit("")), WORD_START, -1)
+    return docs.select("doc_id", words.alias("words")).mapInArrow(run, NUMBERED)
+
+
+def encode_words(words: DataFrame, tokenizer: str) -> DataFrame:
+    """The ``ids`` of each numbered word.  Equal words follow each other, and the first is encoded for all."""
 
-class WordTable:
-    """Ids of distinct words, as little-endian 32-bit integers."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, last = vocabulary(tokenizer).encode, (None, b"")
+        for batch in batches:
+            coded = batch["word"].cast(pa.string()).dictionary_encode()
+            ids = []
+            for word in coded.dictionary.to_pylist():
+                if word != last[0]:
+                    last = word, np.array(encode(word), "<u4").tobytes()
+                ids.append(last[1])
+            found = pa.array(ids, pa.binary()).take(coded.indices)
+            yield pa.RecordBatch.from_arrays([batch["block"], batch["number"], found], names=["block", "number", "ids"])
 
-    def __init__(self, words: ByteVocabulary, room: int):
-        self.vocabulary, self.room = words, room
-        self.known: dict[str, bytes] = {}
+    together = words.repartition("word").sortWithinPartitions("word")
+    return together.mapInArrow(run, "block long, number int, ids binary")
 
-    def encode(self, words: list[str]) -> list[bytes]:
-        """The ids of each word.  Beyond ``room`` words, new ones aren't remembered."""
-        found = []
-        for word in words:
-            ids = self.known.get(word)
-            if ids is None:
-                ids = np.array(self.vocabulary.encode(word), "<u4").tobytes()
-                if len(self.known) < self.room:
-                    self.known[word] = ids
-            found.append(ids)
-        return found
 
-    def encode_documents(self, column: pa.ListArray) -> Iterator[bytes]:
-        """The ids of each document, given its words."""
-        column = column.cast(pa.list_(pa.string()))
-        coded = column.flatten().dictionary_encode()
-        table = self.encode(coded.dictionary.to_pylist())
-        positions, end = coded.indices.to_numpy(), 0
-        for length in column.value_lengths().to_numpy():
-            begin, end = end, end + length
-            yield b"".join([table[i] for i in positions[begin:end].tolist()])
+def integers(column: pa.Array) -> pa.ListArray:
+    """The 32-bit integers that each binary value holds."""
+    values = column.to_pylist()
+    ends = np.cumsum([0, *map(len, values)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(values), "<u4")))
 
 
-def decode(ids: bytes, words: ByteVocabulary) -> str:
-    pieces = words.pieces
-    return b"".join([pieces[i] for i in np.frombuffer(ids, "<u4").tolist()]).decode("utf-8", "replace")
+def join_pieces(places: pa.ListArray, pieces: pa.Array) -> pa.Array:
+    """For each list of places, the pieces that stand there, one after another."""
+    return pc.binary_join(pa.ListArray.from_arrays(places.offsets, pieces.take(places.values)), pa.scalar(b"", pieces.type))
 
 
-def encode_texts(docs: DataFrame, tokenizer: str, remember: int = 300_000) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer: str, block_words: int = 4_000_000) -> DataFrame:
     """``doc_id``, the token ``ids`` (32-bit, little-endian) and the text ``decoded`` from them.
 
     Needs ``doc_id`` and ``text``; other columns are ignored.  A NULL or empty
     text has no ids.  Repeated rows each give a row.  ``tokenizer`` is the path
-    of a byte-level BPE file on every executor, ``remember`` the number of
-    words that a task keeps from one batch to the next.
+    of a byte-level BPE file on every executor.  A block ends once it has
+    ``block_words`` words, which bounds what a task holds in memory.
     """
 
-    def start():
-        words = vocabulary(tokenizer)
-        table = WordTable(words, remember)
-
-        def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
-            ids = list(table.encode_documents(batch["words"]))
-            return pa.RecordBatch.from_arrays(
-                [
-                    batch["doc_id"].cast(pa.int64()),
-                    pa.array(ids, pa.binary()),
-                    pa.array([decode(x, words) for x in ids], pa.string()),
-                ],
-                names=["doc_id", "ids", "decoded"],
+    def join_ids(texts: pa.Table, words: pa.Table) -> pa.Table:
+        pieces = pa.array(vocabulary(tokenizer).pieces, pa.large_binary())
+        by_number = words.sort_by("number")["ids"].combine_chunks().cast(pa.large_binary())
+        rows = []
+        for batch in texts.to_batches(max_chunksize=500):
+            ids = join_pieces(integers(batch["numbers"]), by_number)
+            decoded = [x.decode("utf-8", "replace") for x in join_pieces(integers(ids), pieces).to_pylist()]
+            rows.append(
+                pa.RecordBatch.from_arrays(
+                    [batch["doc_id"], ids.cast(pa.binary()), pa.array(decoded, pa.string())], names=["doc_id", "ids", "decoded"]
+                )
             )
+        return pa.Table.from_batches(rows)
 
-        return apply
-
-    words = F.split(F.coalesce("text", F.lit("")), WORD_START, -1)
-    return map_texts(
-        docs.select("doc_id", words.alias("words")), "doc_id long, ids binary, decoded string", start
+    numbered = materialise(number_words(docs, block_words), "numbered-words")
+    words = encode_words(numbered.where("word IS NOT NULL").select("block", "number", "word"), tokenizer)
+    texts = numbered.where("numbers IS NOT NULL").select("block", "doc_id", "numbers")
+    return (
+        texts.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(join_ids, "doc_id long, ids binary, decoded string")
     )
 
 

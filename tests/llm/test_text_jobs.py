@@ -117,6 +117,8 @@ def test_word_encoding_equals_the_tokenizer_library(docs):
         for (i, _), x in zip(ROWS, ids, strict=True)
     ]
     same(word_encoding.encoding_digests(docs, BYTES).drop("ids"), want)
+    many_blocks = word_encoding.encode_texts(docs, BYTES, block_words=50).select("doc_id", F.sha2("ids", 256), F.sha2("decoded", 256))
+    same(many_blocks, [(i, coded, decoded) for i, _, coded, decoded in want])
 
 
 def test_token_files_round_trip(spark, docs, tmp_path):
