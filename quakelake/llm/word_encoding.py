@@ -11,6 +11,7 @@ word is said, it moves between tasks only once for each block.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -21,23 +22,32 @@ from pyspark.sql import functions as F
 
 from quakelake.llm.byte_vocabulary import vocabulary
 from quakelake.llm.rows import read_table, tokenizer_file
-from quakelake.sources.workspace import materialise
 
 #: A word starts where white space follows another character.  No merge of a
 #: byte-level vocabulary crosses such a place, so words can be encoded alone.
 WORD_START = r"(?<=[^\s\x1c-\x1f\x85\p{Z}])(?=[ \n])"
-NUMBERED = "block long, doc_id long, numbers binary, number int, word string"
+#: Stands between the words of a list.  It can't occur in one: it holds a WORD_START.
+BETWEEN = "\0 "
+#: Follows the ids of each word in a list.
+END = 2**32 - 1
 
 
-def numbered_rows(block: int, n: int, **columns: pa.Array) -> pa.RecordBatch:
-    """Rows of a block: documents with the ``numbers`` of their words, or words with their ``number``."""
-    kinds = {"doc_id": pa.int64(), "numbers": pa.binary(), "number": pa.int32(), "word": pa.string()}
-    rest = [columns[name] if name in columns else pa.nulls(n, kind) for name, kind in kinds.items()]
-    return pa.RecordBatch.from_arrays([pa.array(np.full(n, block)), *rest], names=["block", *kinds])
+def pack(values: np.ndarray) -> bytes:
+    """32-bit integers with all first bytes first, then all second ones, and so on, which compresses well."""
+    return values.astype("<u4").view("u1").reshape(-1, 4).T.tobytes()
+
+
+def unpack(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, "u1").reshape(4, -1).T).view("<u4").ravel()
 
 
 def number_words(docs: DataFrame, block_words: int) -> DataFrame:
-    """The documents of each block as numbers of words, and the distinct words so numbered."""
+    """Per block, each document as the ``numbers`` of its words, and one row with the distinct ``words`` in order."""
+    kinds = {"block": pa.int64(), "doc_id": pa.int64(), "numbers": pa.binary(), "words": pa.string()}
+
+    def rows(**columns: list | pa.Array) -> pa.RecordBatch:
+        n = len(columns["block"])
+        return pa.RecordBatch.from_arrays([pa.array(columns.get(c, [None] * n), kind) for c, kind in kinds.items()], names=list(kinds))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, numbers, size = TaskContext.get().partitionId() << 32, {}, 0
@@ -49,83 +59,109 @@ def number_words(docs: DataFrame, block_words: int) -> DataFrame:
                 own = np.array([numbers.setdefault(w, len(numbers)) for w in coded.dictionary.to_pylist()], "<u4")
                 found = own[coded.indices.to_numpy()]
                 texts = np.split(found, np.cumsum(words.value_lengths().to_numpy())[:-1])
-                yield numbered_rows(
-                    block, len(part), doc_id=part["doc_id"].cast(pa.int64()), numbers=pa.array([x.tobytes() for x in texts], pa.binary())
-                )
+                yield rows(block=[block] * len(part), doc_id=part["doc_id"].cast(pa.int64()), numbers=list(map(pack, texts)))
                 size += len(found)
                 if size >= block_words:
-                    yield word_rows(block, numbers)
+                    yield rows(block=[block], words=[BETWEEN.join(numbers)])
                     block, numbers, size = block + 1, {}, 0
-        yield word_rows(block, numbers)
-
-    def word_rows(block: int, numbers: dict[str, int]) -> pa.RecordBatch:
-        n = len(numbers)
-        return numbered_rows(block, n, number=pa.array(range(n), pa.int32()), word=pa.array(numbers, pa.string()))
+        if numbers:
+            yield rows(block=[block], words=[BETWEEN.join(numbers)])
 
     words = F.split(F.coalesce("text", F.lit("")), WORD_START, -1)
-    return docs.select("doc_id", words.alias("words")).mapInArrow(run, NUMBERED)
+    return docs.select("doc_id", words.alias("words")).mapInArrow(run, "block long, doc_id long, numbers binary, words string")
 
 
-def encode_words(words: DataFrame, tokenizer: str) -> DataFrame:
-    """The ``ids`` of each numbered word.  Equal words follow each other, and the first is encoded for all."""
+def deal_words(numbered: DataFrame, shares: int) -> DataFrame:
+    """The words of each block, dealt by value into ``shares``, with their numbers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, last = vocabulary(tokenizer).encode, (None, b"")
         for batch in batches:
-            coded = batch["word"].cast(pa.string()).dictionary_encode()
-            ids = []
-            for word in coded.dictionary.to_pylist():
-                if word != last[0]:
-                    last = word, np.array(encode(word), "<u4").tobytes()
-                ids.append(last[1])
-            found = pa.array(ids, pa.binary()).take(coded.indices)
-            yield pa.RecordBatch.from_arrays([batch["block"], batch["number"], found], names=["block", "number", "ids"])
-
-    together = words.repartition("word").sortWithinPartitions("word")
-    return together.mapInArrow(run, "block long, number int, ids binary")
-
-
-def integers(column: pa.Array) -> pa.ListArray:
-    """The 32-bit integers that each binary value holds."""
-    values = column.to_pylist()
-    ends = np.cumsum([0, *map(len, values)]) // 4
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(values), "<u4")))
+            lists = batch.filter(batch["words"].is_valid())
+            for block, joined in zip(lists["block"].to_pylist(), lists["words"].to_pylist(), strict=True):
+                words = np.array(joined.split(BETWEEN), object)
+                share = np.array([crc32(w.encode()) % shares for w in words])
+                order = np.argsort(share, kind="stable")
+                parts = [x for x in np.split(order, np.cumsum(np.bincount(share))[:-1]) if len(x)]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([share[x[0]] for x in parts], pa.int32()),
+                        pa.array([block] * len(parts), pa.int64()),
+                        pa.array([pack(x) for x in parts], pa.binary()),
+                        pa.array([BETWEEN.join(words[x]) for x in parts], pa.string()),
+                    ],
+                    names=["share", "block", "numbers", "words"],
+                )
 
+    return numbered.mapInArrow(run, "share int, block long, numbers binary, words string")
 
-def join_pieces(places: pa.ListArray, pieces: pa.Array) -> pa.Array:
-    """For each list of places, the pieces that stand there, one after another."""
-    return pc.binary_join(pa.ListArray.from_arrays(places.offsets, pieces.take(places.values)), pa.scalar(b"", pieces.type))
 
+def encode_words(dealt: DataFrame, tokenizer: str) -> DataFrame:
+    """The ``ids`` of all words, each followed by END.  The table of a share holds every word of it once."""
 
-def encode_texts(docs: DataFrame, tokenizer: str, block_words: int = 4_000_000) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, share, table = vocabulary(tokenizer).encode, None, {}
+        for batch in batches:
+            found = []
+            for own, joined in zip(batch["share"].to_pylist(), batch["words"].to_pylist(), strict=True):
+                if own != share:
+                    share, table = own, {}
+                words = joined.split(BETWEEN)
+                for word in words:
+                    if word not in table:
+                        table[word] = np.array([*encode(word), END], "<u4").tobytes()
+                found.append(pack(np.frombuffer(b"".join([table[w] for w in words]), "<u4")))
+            yield pa.RecordBatch.from_arrays([batch["block"], batch["numbers"], pa.array(found, pa.binary())], names=["block", "numbers", "ids"])
+
+    return dealt.repartition("share").sortWithinPartitions("share").mapInArrow(run, "block long, numbers binary, ids binary")
+
+
+def ids_by_number(words: pa.Table) -> pa.ListArray:
+    """The ids of each word of a block, in the order of the words' numbers."""
+    numbers = np.concatenate([unpack(x) for x in words["numbers"].to_pylist()])
+    ids = np.concatenate([unpack(x) for x in words["ids"].to_pylist()])
+    ends = np.flatnonzero(ids == END) - np.arange(len(numbers))
+    lists = pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), pa.array(ids[ids != END]))
+    return lists.take(pa.array(np.argsort(numbers)))
+
+
+def encode_texts(docs: DataFrame, tokenizer: str, block_words: int = 4_000_000, shares: int | None = None) -> DataFrame:
     """``doc_id``, the token ``ids`` (32-bit, little-endian) and the text ``decoded`` from them.
 
     Needs ``doc_id`` and ``text``; other columns are ignored.  A NULL or empty
     text has no ids.  Repeated rows each give a row.  ``tokenizer`` is the path
-    of a byte-level BPE file on every executor.  A block ends once it has
-    ``block_words`` words, which bounds what a task holds in memory.
+    of a byte-level BPE file on every executor.
+
+    ``docs`` should be a stored table: a lost task must find the same rows in
+    the same order when it runs again.  A block ends once it has
+    ``block_words`` words, and distinct words are dealt into ``shares`` (as many
+    as the session has shuffle partitions); both bound what a task holds.
     """
 
     def join_ids(texts: pa.Table, words: pa.Table) -> pa.Table:
         pieces = pa.array(vocabulary(tokenizer).pieces, pa.large_binary())
-        by_number = words.sort_by("number")["ids"].combine_chunks().cast(pa.large_binary())
-        rows = []
-        for batch in texts.to_batches(max_chunksize=500):
-            ids = join_pieces(integers(batch["numbers"]), by_number)
-            decoded = [x.decode("utf-8", "replace") for x in join_pieces(integers(ids), pieces).to_pylist()]
-            rows.append(
+        by_number, results = ids_by_number(words), []
+        for batch in texts.filter(texts["numbers"].is_valid()).to_batches(max_chunksize=500):
+            numbers = [unpack(x) for x in batch["numbers"].to_pylist()]
+            found = by_number.take(pa.array(np.concatenate(numbers)))
+            ends = found.offsets.to_numpy()[np.cumsum([0, *map(len, numbers)])]
+            ids = found.values
+            decoded = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pieces.take(ids)), pa.scalar(b"", pieces.type))
+            results.append(
                 pa.RecordBatch.from_arrays(
-                    [batch["doc_id"], ids.cast(pa.binary()), pa.array(decoded, pa.string())], names=["doc_id", "ids", "decoded"]
+                    [
+                        batch["doc_id"],
+                        pa.array([x.tobytes() for x in np.split(ids.to_numpy(), ends[1:-1])], pa.binary()),
+                        pa.array([x.decode("utf-8", "replace") for x in decoded.to_pylist()], pa.string()),
+                    ],
+                    names=["doc_id", "ids", "decoded"],
                 )
             )
-        return pa.Table.from_batches(rows)
+        return pa.Table.from_batches(results)
 
-    numbered = materialise(number_words(docs, block_words), "numbered-words")
-    words = encode_words(numbered.where("word IS NOT NULL").select("block", "number", "word"), tokenizer)
-    texts = numbered.where("numbers IS NOT NULL").select("block", "doc_id", "numbers")
-    return (
-        texts.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(join_ids, "doc_id long, ids binary, decoded string")
-    )
+    shares = shares or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = number_words(docs, block_words).repartition("block")  # dealt once, read for its words and for its texts
+    words = encode_words(deal_words(numbered, shares), tokenizer)
+    return numbered.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(join_ids, "doc_id long, ids binary, decoded string")
 
 
 def encoding_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
