@@ -10,12 +10,13 @@ word is said, it moves between tasks only once for each block.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,21 +34,31 @@ END = 2**32 - 1
 
 
 def pack(values: np.ndarray) -> bytes:
-    """32-bit integers with all first bytes first, then all second ones, and so on, which compresses well."""
-    return values.astype("<u4").view("u1").reshape(-1, 4).T.tobytes()
+    """32-bit integers, compressed with all first bytes first, then all second ones, and so on."""
+    return zstandard.compress(values.astype("<u4").view("u1").reshape(-1, 4).T.tobytes())
 
 
 def unpack(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, "u1").reshape(4, -1).T).view("<u4").ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), "u1").reshape(4, -1).T).view("<u4").ravel()
+
+
+def pack_words(words: Iterable[str]) -> bytes:
+    return zstandard.compress(BETWEEN.join(words).encode())
+
+
+def unpack_words(data: bytes) -> list[str]:
+    return zstandard.decompress(data).decode().split(BETWEEN)
 
 
 def number_words(docs: DataFrame, block_words: int) -> DataFrame:
-    """Per block, each document as the ``numbers`` of its words, and one row with the distinct ``words`` in order."""
-    kinds = {"block": pa.int64(), "doc_id": pa.int64(), "numbers": pa.binary(), "words": pa.string()}
+    """Rows of up to 500 documents, and one row for each block with its distinct ``words`` in order.
+
+    Documents are the ``numbers`` of their words, one after another, with the ``sizes`` of each.
+    """
+    kinds = {"block": pa.int64(), "doc_ids": pa.list_(pa.int64()), "sizes": pa.binary(), "numbers": pa.binary(), "words": pa.binary()}
 
-    def rows(**columns: list | pa.Array) -> pa.RecordBatch:
-        n = len(columns["block"])
-        return pa.RecordBatch.from_arrays([pa.array(columns.get(c, [None] * n), kind) for c, kind in kinds.items()], names=list(kinds))
+    def row(**values: object) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([values.get(c)], kind) for c, kind in kinds.items()], names=list(kinds))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, numbers, size = TaskContext.get().partitionId() << 32, {}, 0
@@ -58,17 +69,17 @@ def number_words(docs: DataFrame, block_words: int) -> DataFrame:
                 coded = words.flatten().dictionary_encode()
                 own = np.array([numbers.setdefault(w, len(numbers)) for w in coded.dictionary.to_pylist()], "<u4")
                 found = own[coded.indices.to_numpy()]
-                texts = np.split(found, np.cumsum(words.value_lengths().to_numpy())[:-1])
-                yield rows(block=[block] * len(part), doc_id=part["doc_id"].cast(pa.int64()), numbers=list(map(pack, texts)))
+                sizes = words.value_lengths().to_numpy()
+                yield row(block=block, doc_ids=part["doc_id"].to_pylist(), sizes=pack(sizes), numbers=pack(found))
                 size += len(found)
                 if size >= block_words:
-                    yield rows(block=[block], words=[BETWEEN.join(numbers)])
+                    yield row(block=block, words=pack_words(numbers))
                     block, numbers, size = block + 1, {}, 0
         if numbers:
-            yield rows(block=[block], words=[BETWEEN.join(numbers)])
+            yield row(block=block, words=pack_words(numbers))
 
     words = F.split(F.coalesce("text", F.lit("")), WORD_START, -1)
-    return docs.select("doc_id", words.alias("words")).mapInArrow(run, "block long, doc_id long, numbers binary, words string")
+    return docs.select("doc_id", words.alias("words")).mapInArrow(run, "block long, doc_ids array<long>, sizes binary, numbers binary, words binary")
 
 
 def deal_words(numbered: DataFrame, shares: int) -> DataFrame:
@@ -78,7 +89,7 @@ def deal_words(numbered: DataFrame, shares: int) -> DataFrame:
         for batch in batches:
             lists = batch.filter(batch["words"].is_valid())
             for block, joined in zip(lists["block"].to_pylist(), lists["words"].to_pylist(), strict=True):
-                words = np.array(joined.split(BETWEEN), object)
+                words = np.array(unpack_words(joined), object)
                 share = np.array([crc32(w.encode()) % shares for w in words])
                 order = np.argsort(share, kind="stable")
                 parts = [x for x in np.split(order, np.cumsum(np.bincount(share))[:-1]) if len(x)]
@@ -87,12 +98,12 @@ def deal_words(numbered: DataFrame, shares: int) -> DataFrame:
                         pa.array([share[x[0]] for x in parts], pa.int32()),
                         pa.array([block] * len(parts), pa.int64()),
                         pa.array([pack(x) for x in parts], pa.binary()),
-                        pa.array([BETWEEN.join(words[x]) for x in parts], pa.string()),
+                        pa.array([pack_words(words[x]) for x in parts], pa.binary()),
                     ],
                     names=["share", "block", "numbers", "words"],
                 )
 
-    return numbered.mapInArrow(run, "share int, block long, numbers binary, words string")
+    return numbered.mapInArrow(run, "share int, block long, numbers binary, words binary")
 
 
 def encode_words(dealt: DataFrame, tokenizer: str) -> DataFrame:
@@ -105,7 +116,7 @@ def encode_words(dealt: DataFrame, tokenizer: str) -> DataFrame:
             for own, joined in zip(batch["share"].to_pylist(), batch["words"].to_pylist(), strict=True):
                 if own != share:
                     share, table = own, {}
-                words = joined.split(BETWEEN)
+                words = unpack_words(joined)
                 for word in words:
                     if word not in table:
                         table[word] = np.array([*encode(word), END], "<u4").tobytes()
@@ -140,16 +151,15 @@ def encode_texts(docs: DataFrame, tokenizer: str, block_words: int = 4_000_000,
     def join_ids(texts: pa.Table, words: pa.Table) -> pa.Table:
         pieces = pa.array(vocabulary(tokenizer).pieces, pa.large_binary())
         by_number, results = ids_by_number(words), []
-        for batch in texts.filter(texts["numbers"].is_valid()).to_batches(max_chunksize=500):
-            numbers = [unpack(x) for x in batch["numbers"].to_pylist()]
-            found = by_number.take(pa.array(np.concatenate(numbers)))
-            ends = found.offsets.to_numpy()[np.cumsum([0, *map(len, numbers)])]
+        for row in texts.filter(texts["numbers"].is_valid()).select(["doc_ids", "sizes", "numbers"]).to_pylist():
+            found = by_number.take(pa.array(unpack(row["numbers"])))
+            ends = found.offsets.to_numpy()[np.cumsum([0, *unpack(row["sizes"])])]
             ids = found.values
             decoded = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pieces.take(ids)), pa.scalar(b"", pieces.type))
             results.append(
                 pa.RecordBatch.from_arrays(
                     [
-                        batch["doc_id"],
+                        pa.array(row["doc_ids"], pa.int64()),
                         pa.array([x.tobytes() for x in np.split(ids.to_numpy(), ends[1:-1])], pa.binary()),
                         pa.array([x.decode("utf-8", "replace") for x in decoded.to_pylist()], pa.string()),
                     ],
