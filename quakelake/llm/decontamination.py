@@ -26,6 +26,8 @@ from quakelake.sources.workspace import materialise
 WORD = re.compile(r"\w+")
 #: Words of an item that are indexed as one piece.
 SPAN = 64
+#: Pairs of passages and blocks whose bounds a task adds up at a time.
+CELLS_AT_ONCE = 32_768
 PAIRS = StructType().add("item_id", "long").add("score", "double").add("question_overlap", "double").add("answer_overlap", "double")
 
 
@@ -97,8 +99,7 @@ class BenchmarkIndex:
         counts = counts or PieceCounts.of(items, span)
         n, mean, found = counts.pieces, counts.mean, counts.holders
         self.terms = {w: i for i, w in enumerate(dict.fromkeys(w for *_, piece in self.entries for w in piece))}
-        self.block, self.n_blocks = block, -(-len(self.entries) // block)
-        self.bounds = np.zeros((len(self.terms) + 1, self.n_blocks), np.float32)
+        self.n_blocks = -(-len(self.entries) // block)
         self.postings: dict[tuple[int, int], list[tuple[int, float]]] = defaultdict(list)
         for i, (*_, piece) in enumerate(self.entries):
             times = Counter(piece)
@@ -106,9 +107,12 @@ class BenchmarkIndex:
             own = {w: np.log(1 + (n - found[w] + 0.5) / (found[w] + 0.5)) * t * (k1 + 1) / (t + norm) for w, t in times.items()}
             total = sum(own.values())
             for w, score in own.items():
-                at = self.terms[w], i // block
-                self.postings[at].append((i, score / total))
-                self.bounds[at] = max(self.bounds[at], score / total)
+                self.postings[self.terms[w], i // block].append((i, score / total))
+        # The blocks that hold a term and its largest score in each: those of term t begin at first[t].
+        held = sorted(self.postings)
+        self.first = np.searchsorted([t for t, _ in held], np.arange(len(self.terms) + 1))
+        self.blocks = np.array([b for _, b in held], np.int32)
+        self.bounds = np.array([max(score for _, score in self.postings[at]) for at in held], np.float32)
 
     def retrieve(self, words: Sequence[str], threshold: float) -> Iterator[tuple[int, float, int]]:
         """Entry, score and passage start for all passages and entries above the threshold."""
@@ -121,17 +125,33 @@ class BenchmarkIndex:
         seen = np.unique(np.concatenate([half, half[half > 0] - 1]) * n_terms + np.concatenate([ids[at], ids[at[half > 0]]]))
         passage, term = seen // n_terms, seen % n_terms
         starts = np.flatnonzero(np.r_[True, passage[1:] != passage[:-1]])
-        reach = np.add.reduceat(self.bounds[term], starts, axis=0)
         ends = np.r_[starts[1:], len(seen)]
-        for row, block in zip(*np.nonzero(reach >= threshold - 1e-4), strict=True):
+        for row, block in self._reached(term, starts, ends, threshold - 1e-4):
             scores: dict[int, float] = defaultdict(float)
             for t in term[starts[row] : ends[row]].tolist():
-                for entry, score in self.postings.get((t, int(block)), ()):
+                for entry, score in self.postings.get((t, block), ()):
                     scores[entry] += score
             for entry, score in scores.items():
                 if score >= threshold:
                     yield entry, score, int(passage[starts[row]]) * self.span
 
+    def _reached(self, term: np.ndarray, starts: np.ndarray, ends: np.ndarray, least: float) -> Iterator[tuple[int, int]]:
+        """Passages and blocks whose bounds add up to ``least``; passage i has the terms from starts[i] to ends[i].
+
+        Some passages are taken at a time, so memory depends neither on the
+        length of a text nor on the size of the benchmark.
+        """
+        at_once = max(1, CELLS_AT_ONCE // self.n_blocks)
+        for low in range(0, len(starts), at_once):
+            high = min(low + at_once, len(starts))
+            terms = term[starts[low] : ends[high - 1]]
+            held = self.first[terms + 1] - self.first[terms]
+            cell = np.arange(held.sum()) + np.repeat(self.first[terms] - np.cumsum(held) + held, held)
+            row = np.repeat(np.repeat(np.arange(high - low), ends[low:high] - starts[low:high]), held)
+            reach = np.bincount(row * self.n_blocks + self.blocks[cell], self.bounds[cell])
+            for at in np.flatnonzero(reach >= least).tolist():
+                yield low + at // self.n_blocks, at % self.n_blocks
+
     def matches(self, text: str, threshold: float, overlap: float) -> list[tuple[int, float, float, float]]:
         """Verified items in a text, each once with its best passage."""
         words, best, overlaps = words_of(text), {}, {}

@@ -209,6 +209,28 @@ def test_scores_do_not_depend_on_how_a_benchmark_is_split(spark, docs):
     assert len(whole) >= 60 and rounded(decontamination.find_items(texts, items, index_bytes=9_000)) == whole
 
 
+def test_retrieval_equals_scoring_every_item(monkeypatch):
+    rng = random.Random(4)
+    made_up = lambda n: [f"w{int(rng.paretovariate(0.4)) % 997}" for _ in range(n)]
+    items = [made_up(rng.randint(3, 40)) for _ in range(90)]
+    text = [w for i in range(0, 90, 3) for w in [*made_up(30), *items[i][1:]]]
+    index = decontamination.BenchmarkIndex([(i, " ".join(words)) for i, words in enumerate(items)], block=4)
+    weights = [defaultdict(float) for _ in index.entries]
+    for (term, _), held in index.postings.items():
+        for entry, score in held:
+            weights[entry][term] += score
+    want = set()
+    for start in range(0, len(text), index.span):
+        terms = {index.terms[w] for w in text[start : start + 2 * index.span] if w in index.terms}
+        scores = [sum(x for t, x in own.items() if t in terms) for own in weights]
+        want |= {(i, round(x, 5), start) for i, x in enumerate(scores) if x >= 0.6}
+    assert len(want) >= 30
+    for cells in (1, 70, decontamination.CELLS_AT_ONCE):  # one passage at a time, a few, all
+        monkeypatch.setattr(decontamination, "CELLS_AT_ONCE", cells)
+        assert {(i, round(x, 5), start) for i, x, start in index.retrieve(text, 0.6)} == want
+    assert len(index.bounds) == len(index.postings)
+
+
 def test_long_items_need_their_whole_question_and_answer(spark):
     made_up = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
     question, answer, other = made_up("q", 170), made_up("a", 30), made_up("o", 100)
