@@ -172,6 +172,30 @@ def network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def catalog_summary_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and magnitudes by year, network and event type, with all subtotals.
+
+    ``by_year``, ``by_network`` and ``by_type`` say which of the three a row is
+    for; the others are NULL there and stand for all their values.  A NULL with
+    its flag set stands for rows without that value.  Events are aggregated
+    once by all three, and only those few rows are added up to subtotals.
+    """
+    keys = {"year": "Year", "network": normalise_code("_source"), "event_type": normalise_label("type")}
+    good = not_nan_or_null("magnitude")
+    finest = (
+        type_history_rows(raw_catalog(spark, data_dir).withColumn("_source", F.col("source")))
+        .withColumns({name: F.col(key) if isinstance(key, str) else key for name, key in keys.items()})
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("n"), F.count(good).alias("known"), F.sum(good).alias("total"), F.max(good).alias("largest"))
+    )
+    return finest.cube(*keys).agg(
+        *[(F.grouping(key) == 0).alias(flag) for key, flag in zip(keys, ("by_year", "by_network", "by_type"), strict=True)],
+        F.sum("n").alias("events"),
+        (F.sum("total") / F.sum("known")).alias("mean_magnitude"),
+        F.max("largest").alias("max_magnitude"),
+    )
+
+
 def monthly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per year and calendar month of the day-first date."""
     good = not_nan_or_null("magnitude")
@@ -440,6 +464,15 @@ SELECT a.code, n.name, n.kind, a.events, a.events / sum(a.events) OVER () AS sha
 FROM agg a LEFT JOIN seismic_networks n ON upper(n.code) = a.code
 """
 
+CATALOG_SUMMARY_CUBE_SQL = f"""
+SELECT year, network, event_type, grouping(year) = 0 AS by_year, grouping(network) = 0 AS by_network,
+       grouping(event_type) = 0 AS by_type, count(*) AS events,
+       avg({R.not_nan('magnitude')}) AS mean_magnitude, max({R.not_nan('magnitude')}) AS max_magnitude
+FROM (SELECT {R.year_of('date')} AS year, {R.code('source')} AS network, {R.label('type')} AS event_type,
+             {R.num('magnitude')} AS magnitude FROM quake_catalog) t
+GROUP BY CUBE (year, network, event_type)
+"""
+
 MONTHLY_EVENT_COUNTS_SQL = f"""
 SELECT Year, {R.month_of('date')} AS month, count(*) AS events,
        count({R.not_nan('magnitude')}) AS with_magnitude,

@@ -9,6 +9,7 @@ from quakelake.plans import catalog as C
 from tests.conftest import assert_same_rows, data_dir, duck_rows
 
 EXACT = [
+    (C.catalog_summary_cube, C.CATALOG_SUMMARY_CUBE_SQL),
     (C.type_history, C.TYPE_HISTORY_SQL),
     (C.clean_history, C.CLEAN_HISTORY_SQL),
     (C.yearly_summary, C.YEARLY_SUMMARY_SQL),
