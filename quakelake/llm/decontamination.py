@@ -27,7 +27,7 @@ WORD = re.compile(r"\w+")
 #: Words of an item that are indexed as one piece.
 SPAN = 64
 #: Pairs of passages and blocks whose bounds a task adds up at a time.
-CELLS_AT_ONCE = 32_768
+CELLS_AT_ONCE = 4_096
 PAIRS = StructType().add("item_id", "long").add("score", "double").add("question_overlap", "double").add("answer_overlap", "double")
 
 
@@ -54,6 +54,13 @@ def pieces_of(text: str, span: int) -> list[tuple[int, list[str]]]:
     return [(i, whole[i : i + span]) for i in [*range(0, len(whole) - span, span), max(0, len(whole) - span)]] if whole else []
 
 
+def spread(begin: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places in some lists that lie end to end, list i from begin[i]; first which of ``lists`` each is in."""
+    size = begin[lists + 1] - begin[lists]
+    which = np.repeat(np.arange(len(lists)), size)
+    return which, np.arange(len(which)) + (begin[lists] - np.cumsum(size) + size)[which]
+
+
 @dataclass(frozen=True)
 class PieceCounts:
     """What scores depend on of a whole benchmark: its pieces, their mean length, and how many hold a word."""
@@ -100,19 +107,23 @@ class BenchmarkIndex:
         n, mean, found = counts.pieces, counts.mean, counts.holders
         self.terms = {w: i for i, w in enumerate(dict.fromkeys(w for *_, piece in self.entries for w in piece))}
         self.n_blocks = -(-len(self.entries) // block)
-        self.postings: dict[tuple[int, int], list[tuple[int, float]]] = defaultdict(list)
+        postings: dict[tuple[int, int], list[tuple[int, float]]] = defaultdict(list)
         for i, (*_, piece) in enumerate(self.entries):
             times = Counter(piece)
             norm = k1 * (1 - b + b * len(piece) / mean)
             own = {w: np.log(1 + (n - found[w] + 0.5) / (found[w] + 0.5)) * t * (k1 + 1) / (t + norm) for w, t in times.items()}
             total = sum(own.values())
             for w, score in own.items():
-                self.postings[self.terms[w], i // block].append((i, score / total))
-        # The blocks that hold a term and its largest score in each: those of term t begin at first[t].
-        held = sorted(self.postings)
+                postings[self.terms[w], i // block].append((i, score / total))
+        # The blocks that hold a term, with its largest score in each: those of term t begin at first[t].
+        held = sorted(postings)
         self.first = np.searchsorted([t for t, _ in held], np.arange(len(self.terms) + 1))
         self.blocks = np.array([b for _, b in held], np.int32)
-        self.bounds = np.array([max(score for _, score in self.postings[at]) for at in held], np.float32)
+        self.bounds = np.array([max(score for _, score in postings[at]) for at in held])
+        # The entries in them, with their scores: those of the i-th begin at begin[i].
+        self.begin = np.cumsum([0, *(len(postings[at]) for at in held)])
+        self.entry = np.array([entry for at in held for entry, _ in postings[at]], np.int32)
+        self.score = np.array([score for at in held for _, score in postings[at]])
 
     def retrieve(self, words: Sequence[str], threshold: float) -> Iterator[tuple[int, float, int]]:
         """Entry, score and passage start for all passages and entries above the threshold."""
@@ -126,31 +137,20 @@ class BenchmarkIndex:
         passage, term = seen // n_terms, seen % n_terms
         starts = np.flatnonzero(np.r_[True, passage[1:] != passage[:-1]])
         ends = np.r_[starts[1:], len(seen)]
-        for row, block in self._reached(term, starts, ends, threshold - 1e-4):
-            scores: dict[int, float] = defaultdict(float)
-            for t in term[starts[row] : ends[row]].tolist():
-                for entry, score in self.postings.get((t, block), ()):
-                    scores[entry] += score
-            for entry, score in scores.items():
-                if score >= threshold:
-                    yield entry, score, int(passage[starts[row]]) * self.span
-
-    def _reached(self, term: np.ndarray, starts: np.ndarray, ends: np.ndarray, least: float) -> Iterator[tuple[int, int]]:
-        """Passages and blocks whose bounds add up to ``least``; passage i has the terms from starts[i] to ends[i].
-
-        Some passages are taken at a time, so memory depends neither on the
-        length of a text nor on the size of the benchmark.
-        """
+        # Some passages at a time, so memory depends neither on the length of a text nor on the benchmark.
         at_once = max(1, CELLS_AT_ONCE // self.n_blocks)
         for low in range(0, len(starts), at_once):
             high = min(low + at_once, len(starts))
-            terms = term[starts[low] : ends[high - 1]]
-            held = self.first[terms + 1] - self.first[terms]
-            cell = np.arange(held.sum()) + np.repeat(self.first[terms] - np.cumsum(held) + held, held)
-            row = np.repeat(np.repeat(np.arange(high - low), ends[low:high] - starts[low:high]), held)
-            reach = np.bincount(row * self.n_blocks + self.blocks[cell], self.bounds[cell])
-            for at in np.flatnonzero(reach >= least).tolist():
-                yield low + at // self.n_blocks, at % self.n_blocks
+            row = np.repeat(np.arange(high - low), ends[low:high] - starts[low:high])
+            which, cell = spread(self.first, term[starts[low] : ends[high - 1]])
+            row = row[which]
+            at = row * self.n_blocks + self.blocks[cell]
+            read = (np.bincount(at, self.bounds[cell]) >= threshold - 1e-9)[at]  # other blocks are skipped
+            which, posting = spread(self.begin, cell[read])
+            scores = np.bincount(row[read][which] * len(self.entries) + self.entry[posting], self.score[posting])
+            for at in np.flatnonzero(scores >= threshold).tolist():
+                i, entry = divmod(at, len(self.entries))
+                yield entry, float(scores[at]), int(passage[starts[low + i]]) * self.span
 
     def matches(self, text: str, threshold: float, overlap: float) -> list[tuple[int, float, float, float]]:
         """Verified items in a text, each once with its best passage."""

@@ -216,9 +216,9 @@ def test_retrieval_equals_scoring_every_item(monkeypatch):
     text = [w for i in range(0, 90, 3) for w in [*made_up(30), *items[i][1:]]]
     index = decontamination.BenchmarkIndex([(i, " ".join(words)) for i, words in enumerate(items)], block=4)
     weights = [defaultdict(float) for _ in index.entries]
-    for (term, _), held in index.postings.items():
-        for entry, score in held:
-            weights[entry][term] += score
+    for term in index.terms.values():
+        for i in range(index.begin[index.first[term]], index.begin[index.first[term + 1]]):
+            weights[index.entry[i]][term] += index.score[i]
     want = set()
     for start in range(0, len(text), index.span):
         terms = {index.terms[w] for w in text[start : start + 2 * index.span] if w in index.terms}
@@ -228,7 +228,7 @@ def test_retrieval_equals_scoring_every_item(monkeypatch):
     for cells in (1, 70, decontamination.CELLS_AT_ONCE):  # one passage at a time, a few, all
         monkeypatch.setattr(decontamination, "CELLS_AT_ONCE", cells)
         assert {(i, round(x, 5), start) for i, x, start in index.retrieve(text, 0.6)} == want
-    assert len(index.bounds) == len(index.postings)
+    assert len(index.bounds) <= len(index.score) == sum(len(set(piece)) for *_, piece in index.entries)
 
 
 def test_long_items_need_their_whole_question_and_answer(spark):
