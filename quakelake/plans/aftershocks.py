@@ -13,8 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quakelake.plans.seismicity import DAY, catalog_origins, events_near
+from quakelake.plans.seismicity import DAY, catalog_origins, events_after
 from quakelake.sources.tables import CATALOG, read_table
+from quakelake.sources.workspace import materialise
 
 #: Values of c in days, and of p, that the fit chooses from.
 DELAYS = (0.003, 0.01, 0.03, 0.06, 0.1, 0.2, 0.3, 0.5, 0.8, 1.2, 2.0, 3.0)
@@ -75,12 +76,11 @@ def aftershock_decay(
     least: int = 20,
 ) -> DataFrame:
     """Per large catalogue event, how its aftershocks die away and when its surroundings are quiet again."""
-    events = catalog_origins(read_table(spark, data_dir, CATALOG))
+    events = materialise(catalog_origins(read_table(spark, data_dir, CATALOG)), "origins")
     large = events.where(F.col("magnitude") >= magnitude)
     seconds = F.col("near_origin_time").cast("double") - F.col("origin_time").cast("double")
     delays = (
-        events_near(large, events.select("latitude", "longitude", "origin_time"), distance_km, days)
-        .where("near_origin_time > origin_time")
+        events_after(large, events.select("latitude", "longitude", "origin_time"), distance_km, days)
         .select("id", (seconds / DAY).alias("delay"))
     )
     return large.select("id", "origin_time", "magnitude").join(fit_decay(delays, days, least), "id", "left").withColumn(
