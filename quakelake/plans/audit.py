@@ -187,13 +187,25 @@ def out_of_range_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sharing(raw: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows whose ``columns`` may equal those of another row, and all that do.
+
+    They are found by a hash, so most rows, which are alone, are never held in
+    memory as a whole.
+    """
+    hashed = raw.withColumn("_hash", F.xxhash64(*columns))
+    shared = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_hash")
+    return hashed.join(shared, "_hash", "left_semi").drop("_hash")
+
+
 def _row_copies(raw: DataFrame) -> DataFrame:
     return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def history_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue rows delivered more than once, with their number of copies."""
-    return _row_copies(raw_catalog(spark, data_dir)).where(F.col("copies") >= 2)
+    raw = raw_catalog(spark, data_dir)
+    return _row_copies(sharing(raw, raw.columns)).where(F.col("copies") >= 2)
 
 
 def history_conflicting_ids(spark: SparkSession, data_dir: str) -> DataFrame:

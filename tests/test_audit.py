@@ -44,3 +44,10 @@ def test_repeated_rows_law(spark):
     _, (row,) = duck_rows(d, "SELECT count(*), (SELECT count(*) FROM (SELECT DISTINCT * FROM quake_catalog)) FROM quake_catalog")
     total, distinct = row
     assert sum(r["copies"] for r in rep) - len(rep) == total - distinct
+
+
+def test_only_rows_that_share_values_are_compared_as_a_whole(spark):
+    # made-up rows: copies, with NULL equal to NULL, and many that are alone
+    rows = [("a", None)] * 3 + [("b", "1"), ("b", "2"), (None, "x"), (None, "x")] + [(f"lone{i}", "1") for i in range(200)]
+    raw = spark.createDataFrame(rows, "id string, magnitude string")
+    assert sorted(map(str, A.sharing(raw, raw.columns).collect())) == sorted(map(str, raw.where("magnitude IS NULL OR id IS NULL").collect()))
