@@ -212,7 +212,7 @@ def history_conflicting_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids carrying more than one distinct catalogue row."""
     raw = raw_catalog(spark, data_dir).where(F.col("id").isNotNull())
     return (
-        _row_copies(raw)
+        _row_copies(sharing(raw, ["id"]))
         .groupBy("id")
         .agg(
             F.sum("copies").alias("rows"),

@@ -51,3 +51,4 @@ def test_only_rows_that_share_values_are_compared_as_a_whole(spark):
     rows = [("a", None)] * 3 + [("b", "1"), ("b", "2"), (None, "x"), (None, "x")] + [(f"lone{i}", "1") for i in range(200)]
     raw = spark.createDataFrame(rows, "id string, magnitude string")
     assert sorted(map(str, A.sharing(raw, raw.columns).collect())) == sorted(map(str, raw.where("magnitude IS NULL OR id IS NULL").collect()))
+    assert {r["id"] for r in A.sharing(raw.where("id IS NOT NULL"), ["id"]).collect()} == {"a", "b"}
